@@ -8,27 +8,54 @@ Report parameters default to the mart's reporting period, which ends on 2026-03-
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import (analytics, cleaning, derive, forecast, kpis, measures, quality,
                                    reports, segmentation, stats)
+from ledgerframe.plans import refresh
 from ledgerframe.sources.mart import Mart, read_mart
+from ledgerframe.sources.store import run_folder
 
 # Last day of the mart's reporting period; the default as-of date of every look-back.
 PERIOD_END = "2026-03-31"
 
 
-def raw(spark: SparkSession, source_dir: str, *tables: str) -> Mart:
-    return read_mart(spark, source_dir, tables)
+class MartSource:
+    """Where a job gets its three views of the mart: raw stored rows, the cleaned mart, and
+    one row per id with nothing imputed. The default reads a folder and cleans on the fly;
+    the daily refresh substitutes the versions it has just stored."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+
+    def raw(self, *tables: str) -> Mart:
+        return read_mart(self.spark, self.source_dir, tables)
+
+    def cleaned(self, *tables: str) -> Mart:
+        return cleaning.clean_tables(self.raw(*tables))
+
+    def deduped(self, *tables: str) -> Mart:
+        return cleaning.dedup_tables(self.raw(*tables))
 
 
-def cleaned(spark: SparkSession, source_dir: str, *tables: str) -> Mart:
-    return cleaning.clean_tables(read_mart(spark, source_dir, tables))
+def _source(spark: SparkSession, source) -> MartSource:
+    return source if isinstance(source, MartSource) else MartSource(spark, source)
 
 
-def deduped(spark: SparkSession, source_dir: str, *tables: str) -> Mart:
-    return cleaning.dedup_tables(read_mart(spark, source_dir, tables))
+def raw(spark: SparkSession, source, *tables: str) -> Mart:
+    return _source(spark, source).raw(*tables)
+
+
+def cleaned(spark: SparkSession, source, *tables: str) -> Mart:
+    return _source(spark, source).cleaned(*tables)
+
+
+def deduped(spark: SparkSession, source, *tables: str) -> Mart:
+    return _source(spark, source).deduped(*tables)
 
 
 # ---- KPI reports -------------------------------------------------------------------------
@@ -470,3 +497,97 @@ def kpi_slice(spark: SparkSession, source_dir: str, measure_names=None, by=("cus
     m = deduped(spark, source_dir, *ALL_TABLES)
     f = filters if filters is not None else {"date_from": "2025-01-01", "date_to": "2025-12-31"}
     return measures.evaluate(m, list(measure_names or CUSTOMER_REACHABLE), list(by), f)
+
+
+# ---- end-to-end jobs ----------------------------------------------------------------------
+
+def load_mart(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the raw tables into a new version of the stored mart; row counts per table."""
+    root = store_root or run_folder(spark, "mart")
+    return refresh.load_mart(spark, source_dir, root).counts
+
+
+def clean_mart(spark: SparkSession, source_dir: str, store_root: str | None = None,
+               now: str = PERIOD_END + " 00:00:00") -> DataFrame:
+    """Clean the four keyed tables into a new version of the cleaned mart; rows changed per step."""
+    root = store_root or run_folder(spark, "cleaned_mart")
+    m = raw(spark, source_dir, "customers", "bank_transactions", "loans", "credit_cards")
+    return refresh.clean_mart(spark, m, root, now).changes
+
+
+def validate_mart(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                  strict: bool = False) -> DataFrame:
+    """Every structural check as one violations table, written with the offending rows."""
+    out = out_dir or f"{run_folder(spark, 'validation')}/{uuid.uuid4().hex}"
+    return refresh.validate_mart(spark, raw(spark, source_dir, *ALL_TABLES), out, strict).violations
+
+
+def _dashboard(spark: SparkSession, source, builder: str) -> DataFrame:
+    from ledgerframe.plans import dashboards
+    dedup = deduped(spark, source, *ALL_TABLES)
+    if builder == "executive":
+        ds = dashboards.executive_datasets(dedup)
+    elif builder == "risk":
+        ds = dashboards.risk_datasets(dedup, PERIOD_END)
+    elif builder == "branch":
+        ds = dashboards.branch_datasets(dedup, "2025-04", PERIOD_END[:7])
+    else:
+        ds = dashboards.customer_datasets(dedup, cleaned(spark, source, *ALL_TABLES))
+    return dashboards.as_feed(ds)
+
+
+def executive_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dashboard(spark, source_dir, "executive")
+
+
+def risk_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dashboard(spark, source_dir, "risk")
+
+
+def branch_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dashboard(spark, source_dir, "branch")
+
+
+def customer_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dashboard(spark, source_dir, "customer")
+
+
+def analytics_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    from ledgerframe.plans import daily
+    out = out_dir or f"{run_folder(spark, 'analytics_reports')}/{uuid.uuid4().hex}"
+    return daily.analytics_reports(spark, cleaned(spark, source_dir, *ALL_TABLES), out)
+
+
+def daily_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
+                  as_of: str = PERIOD_END) -> DataFrame:
+    from ledgerframe.plans import daily
+    return daily.daily_refresh(spark, source_dir, root or run_folder(spark, "refresh"), as_of)
+
+
+# ---- streaming ----------------------------------------------------------------------------
+
+def stream_transactions_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the transaction files into the bucketed upsert store; the stored rows."""
+    from ledgerframe.streaming import ingest
+    r = root or f"{run_folder(spark, 'txn_ingest')}/{uuid.uuid4().hex}"
+    q, sink = ingest.ingest_transactions(spark, source_dir, r)
+    q.awaitTermination()
+    return sink.read()
+
+
+def stream_fraud_monthly(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the fraud flags into monthly aggregates; the latest committed snapshot."""
+    from ledgerframe.streaming import ingest
+    r = root or f"{run_folder(spark, 'fraud_monthly')}/{uuid.uuid4().hex}"
+    q, sink = ingest.fraud_monthly_stream(spark, source_dir, r)
+    q.awaitTermination()
+    return sink.read()
+
+
+def transaction_velocity_alerts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stream transactions through the velocity rule; the alerts whose windows have closed."""
+    from ledgerframe.streaming import ingest
+    r = root or f"{run_folder(spark, 'velocity')}/{uuid.uuid4().hex}"
+    q = ingest.velocity_alert_stream(spark, source_dir, r)
+    q.awaitTermination()
+    return spark.read.parquet(f"{r}/alerts")
