@@ -13,6 +13,7 @@ from ledgerframe.functions.dates import month_label
 from ledgerframe.functions.numeric import mean, pct
 from ledgerframe.functions.quantiles import exact_percentile
 from ledgerframe.functions.rules import count_if
+from ledgerframe.functions.sql_views import clean_views
 
 
 def _zero():
@@ -205,5 +206,82 @@ def portfolio_totals(loans: DataFrame) -> DataFrame:
     return agg.withColumn("npl_pct_by_count", pct("npl_loans", "active_loans"))
 
 
-def mean_of(col: str):
-    return mean(col)
+# ---- reference SQL (portable SQL over the raw tables, used to test the reports) ------------
+
+SEGMENT_DISTRIBUTION_SQL = clean_views("customers") + """
+SELECT customer_segment, count(*) AS customer_count FROM c_customers GROUP BY 1
+"""
+
+RISK_TIER_DISTRIBUTION_SQL = clean_views("customers") + """
+SELECT risk_tier, count(*) AS customer_count FROM c_customers GROUP BY 1
+"""
+
+MONTHLY_TRANSACTION_VOLUME_SQL = clean_views("bank_transactions") + """
+SELECT strftime(transaction_date, '%Y-%m') AS report_month, count(*) AS txn_count, sum(amount) AS txn_volume
+FROM c_bank_transactions WHERE status = 'Completed' GROUP BY 1
+"""
+
+LOAN_PORTFOLIO_MIX_SQL = clean_views("loans") + """
+, a AS (SELECT loan_type, count(*) AS loan_count, sum(outstanding_balance) AS total_balance FROM c_loans
+        WHERE loan_status <> 'Paid Off' GROUP BY 1)
+SELECT *, 100.0 * CAST(total_balance AS DOUBLE) / sum(CAST(total_balance AS DOUBLE)) OVER () AS share_pct FROM a
+"""
+
+FRAUD_MONTHLY_BY_CATEGORY_SQL = """
+SELECT strftime(flag_date, '%Y-%m') AS flag_month, flag_category, count(*) AS total_flags,
+       sum(flagged_amount) AS total_flagged_amount, sum(loss_amount) AS total_loss,
+       count(*) FILTER (WHERE investigation_status = 'Confirmed Fraud') AS confirmed_count,
+       count(*) FILTER (WHERE investigation_status = 'False Positive') AS false_positive_count,
+       100.0 * count(*) FILTER (WHERE investigation_status = 'Confirmed Fraud') / count(*) AS precision_pct
+FROM risk_fraud_flags GROUP BY 1, 2
+"""
+
+FRAUD_LOSS_BY_CATEGORY_SQL = """
+SELECT flag_category, sum(loss_amount) AS total_loss, count(*) AS case_count,
+       CAST(sum(loss_amount) AS DOUBLE) / count(*) AS avg_loss
+FROM risk_fraud_flags WHERE investigation_status = 'Confirmed Fraud' GROUP BY 1
+"""
+
+DETECTION_METHOD_EFFECTIVENESS_SQL = """
+WITH a AS (SELECT detection_method, count(*) AS cases,
+                  count(*) FILTER (WHERE investigation_status = 'Confirmed Fraud') AS confirmed,
+                  sum(loss_amount) AS loss,
+                  count(*) FILTER (WHERE investigation_status = 'False Positive') AS fp
+           FROM risk_fraud_flags GROUP BY 1)
+SELECT detection_method, cases, confirmed, loss, 100.0 * confirmed / cases AS precision_pct,
+       100.0 - 100.0 * confirmed / cases AS fp_complement_pct, 100.0 * fp / cases AS fp_status_pct,
+       100 * (cases - confirmed) >= 25 * cases AS high_fp, 100 * (cases - confirmed) <= 22 * cases AS meets_target
+FROM a
+"""
+
+MONTHLY_FRAUD_LOSS_SQL = """
+SELECT strftime(flag_date, '%Y-%m') AS flag_month, sum(loss_amount) AS total_loss FROM risk_fraud_flags GROUP BY 1
+"""
+
+FRAUD_TOTALS_SQL = """
+SELECT count(*) FILTER (WHERE investigation_status = 'Confirmed Fraud') AS confirmed_cases,
+       sum(loss_amount) AS total_loss FROM risk_fraud_flags
+"""
+
+DELINQUENCY_BY_PRODUCT_TIER_SQL = clean_views("loans", "customers") + """
+SELECT l.loan_type, c.risk_tier, count(*) AS total_loans,
+       count(*) FILTER (WHERE l.days_past_due >= 30) AS delinquent_30plus,
+       count(*) FILTER (WHERE l.is_npl) AS npl_count, sum(l.outstanding_balance) AS total_outstanding,
+       sum(CASE WHEN l.is_npl THEN l.outstanding_balance ELSE 0 END) AS npl_balance,
+       100.0 * count(*) FILTER (WHERE l.days_past_due >= 30) / count(*) AS delinquency_rate,
+       100.0 * CAST(sum(CASE WHEN l.is_npl THEN l.outstanding_balance ELSE 0 END) AS DOUBLE)
+           / NULLIF(CAST(sum(l.outstanding_balance) AS DOUBLE), 0) AS npl_ratio
+FROM c_loans l JOIN c_customers c USING (customer_id) WHERE l.loan_status <> 'Paid Off' GROUP BY 1, 2
+"""
+
+NPL_BY_REGION_SQL = clean_views("loans", "customers") + """
+SELECT c.region, sum(l.outstanding_balance) AS npl_balance, count(*) AS npl_count,
+       sum(l.outstanding_balance) > 5000000 AS alert
+FROM c_loans l JOIN c_customers c USING (customer_id) WHERE l.loan_status <> 'Paid Off' AND l.is_npl GROUP BY 1
+"""
+
+PORTFOLIO_TOTALS_SQL = clean_views("loans") + """
+SELECT count(*) AS active_loans, count(*) FILTER (WHERE is_npl) AS npl_loans,
+       100.0 * count(*) FILTER (WHERE is_npl) / NULLIF(count(*), 0) AS npl_pct_by_count
+FROM c_loans WHERE loan_status <> 'Paid Off'
+"""

@@ -18,6 +18,7 @@ from ledgerframe.functions import rules
 from ledgerframe.functions.dates import in_last_months, month_label, month_window
 from ledgerframe.functions.numeric import mean, pct, ratio
 from ledgerframe.functions.rules import count_if
+from ledgerframe.functions.sql_views import clean_views, ym
 
 
 def _zero() -> Column:
@@ -405,3 +406,180 @@ def state_risk_heatmap(customers: DataFrame, loans: DataFrame, txns: DataFrame,
         pct("npl_balance", "total_loan_balance").alias("npl_ratio_pct"),
         "fraud_flags", "total_fraud_loss", "avg_risk_tier", "avg_credit_score",
     )
+
+
+# ---- reference SQL (portable SQL over the raw tables, used to test the reports) ------------
+
+LOAN_TO_DEPOSIT_MONTHLY_SQL = clean_views("loans", "bank_transactions") + f"""
+, lo AS (SELECT {ym('origination_date')} AS report_month, sum(outstanding_balance) AS total_outstanding_loans
+         FROM c_loans WHERE loan_status NOT IN ('Paid Off', 'Written Off') GROUP BY 1),
+dep AS (SELECT {ym('transaction_date')} AS report_month, sum(amount) AS total_deposits
+        FROM c_bank_transactions WHERE status = 'Completed' AND transaction_type IN ('Deposit', 'Direct Deposit')
+        GROUP BY 1)
+SELECT report_month, total_outstanding_loans, total_deposits,
+       100.0 * CAST(total_outstanding_loans AS DOUBLE) / NULLIF(CAST(total_deposits AS DOUBLE), 0) AS ldr_pct,
+       CASE WHEN total_deposits = 0 THEN NULL
+            WHEN total_outstanding_loans >= 0.70 * total_deposits AND total_outstanding_loans <= 0.80 * total_deposits
+                 THEN 'Within Target'
+            WHEN total_outstanding_loans > 0.80 * total_deposits THEN 'Above Target — Review Liquidity'
+            ELSE 'Below Target — Underutilized' END AS ldr_status
+FROM lo JOIN dep USING (report_month)
+"""
+
+REVENUE_BY_PRODUCT_SQL = clean_views("loans") + """
+, a AS (SELECT loan_type AS product_line, count(*) AS loan_count, sum(loan_amount) AS total_originated,
+               sum(outstanding_balance) AS total_outstanding, avg(CAST(interest_rate AS DOUBLE)) AS avg_interest_rate,
+               CAST(sum(outstanding_balance * interest_rate) AS DOUBLE) AS est_annual_interest_income
+        FROM c_loans WHERE loan_status NOT IN ('Paid Off', 'Written Off') AND interest_rate IS NOT NULL GROUP BY 1)
+SELECT *, 100.0 * CAST(total_outstanding AS DOUBLE) / sum(CAST(total_outstanding AS DOUBLE)) OVER () AS portfolio_share_pct
+FROM a
+"""
+
+COST_TO_INCOME_BY_REGION_SQL = """
+SELECT region, sum(operating_expenses) AS total_opex,
+       CAST(sum(actual_deposits * 0.032) AS DOUBLE) AS est_net_interest_income,
+       100.0 * CAST(sum(operating_expenses) AS DOUBLE) / NULLIF(CAST(sum(actual_deposits * 0.032) AS DOUBLE), 0)
+           AS cost_to_income_ratio_pct,
+       CASE WHEN sum(actual_deposits * 0.032) = 0 THEN NULL
+            WHEN sum(operating_expenses) <= 0.58 * sum(actual_deposits * 0.032) THEN 'Efficient'
+            ELSE 'Above Threshold — Investigate' END AS efficiency_status
+FROM branch_performance WHERE report_month BETWEEN '2025-03' AND '2026-03' GROUP BY region
+"""
+
+DELINQUENCY_BY_PRODUCT_REGION_SQL = clean_views("loans", "customers") + """
+SELECT l.loan_type, c.region, count(*) AS total_loans,
+       count(*) FILTER (WHERE l.days_past_due >= 30) AS delinquent_loans,
+       sum(CASE WHEN l.days_past_due >= 30 THEN l.outstanding_balance ELSE 0 END) AS delinquent_balance,
+       sum(l.outstanding_balance) AS total_outstanding,
+       100.0 * count(*) FILTER (WHERE l.days_past_due >= 30) / count(*) AS delinquency_rate_pct,
+       100.0 * CAST(sum(CASE WHEN l.days_past_due >= 30 THEN l.outstanding_balance ELSE 0 END) AS DOUBLE)
+           / NULLIF(CAST(sum(l.outstanding_balance) AS DOUBLE), 0) AS delinquent_balance_pct
+FROM c_loans l JOIN c_customers c USING (customer_id)
+WHERE l.loan_status <> 'Paid Off' GROUP BY 1, 2
+"""
+
+NPL_BY_PRODUCT_SQL = clean_views("loans") + """
+, a AS (SELECT loan_type, count(*) AS total_loans, sum(loan_amount) AS total_originated,
+               sum(outstanding_balance) AS total_outstanding,
+               sum(CASE WHEN is_npl THEN outstanding_balance ELSE 0 END) AS npl_balance
+        FROM c_loans GROUP BY 1)
+SELECT *, 100.0 * CAST(npl_balance AS DOUBLE) / NULLIF(CAST(total_outstanding AS DOUBLE), 0) AS npl_ratio_pct,
+       CASE WHEN total_outstanding = 0 THEN NULL WHEN npl_balance <= 0.018 * total_outstanding
+            THEN 'Within Threshold' ELSE 'ALERT — Exceeds 1.8% NPL Target' END AS npl_status
+FROM a
+"""
+
+FRAUD_TREND_SQL = """
+SELECT strftime(flag_date, '%Y-%m') AS flag_month, flag_category, detection_method, count(*) AS total_flags,
+       count(*) FILTER (WHERE investigation_status = 'Confirmed Fraud') AS confirmed_fraud_count,
+       sum(flagged_amount) AS total_flagged_amount, sum(loss_amount) AS total_loss,
+       avg(CAST(loss_amount AS DOUBLE)) AS avg_loss_per_case,
+       100.0 * count(*) FILTER (WHERE investigation_status = 'Confirmed Fraud') / count(*) AS fraud_confirmation_rate_pct
+FROM risk_fraud_flags WHERE flag_date > DATE '2025-03-31' AND flag_date <= DATE '2026-03-31' GROUP BY 1, 2, 3
+"""
+
+RISK_CONCENTRATION_SQL = clean_views("customers") + """
+, a AS (SELECT risk_tier, customer_segment, region, count(*) AS customer_count,
+               avg(CAST(credit_score AS DOUBLE)) AS avg_credit_score,
+               avg(CAST(annual_income AS DOUBLE)) AS avg_annual_income
+        FROM c_customers WHERE is_active GROUP BY 1, 2, 3)
+SELECT *, 100.0 * customer_count / sum(customer_count) OVER () AS pct_of_total_customers FROM a
+"""
+
+BRANCH_ATTAINMENT_RANKING_SQL = """
+, a AS (SELECT p.branch_id, b.city, b.state, p.region, b.branch_type,
+               avg(CAST(p.deposit_attainment AS DOUBLE)) AS att,
+               sum(p.actual_deposits) AS total_actual_deposits, sum(p.deposit_target) AS total_deposit_target,
+               sum(p.new_accounts_opened) AS total_new_accounts, sum(p.loan_originations) AS total_loan_originations,
+               avg(CAST(p.csat_score AS DOUBLE)) AS avg_csat, avg(CAST(p.sla_adherence_rate AS DOUBLE)) AS sla
+        FROM branch_performance p JOIN branches b ON p.branch_id = b.branch_id
+        WHERE p.report_month BETWEEN '2025-09' AND '2026-03' AND b.is_active GROUP BY 1, 2, 3, 4, 5)
+SELECT branch_id, city, state, region, branch_type, 100.0 * att AS avg_attainment_pct, total_actual_deposits,
+       total_deposit_target, total_new_accounts, total_loan_originations, avg_csat, 100.0 * sla AS avg_sla_pct,
+       rank() OVER (PARTITION BY region ORDER BY att DESC) AS regional_rank
+FROM a
+""".replace("\n, a AS", "WITH a AS", 1)
+
+DIGITAL_CHANNEL_SPLIT_SQL = clean_views("bank_transactions") + """
+SELECT strftime(transaction_date, '%Y-%m') AS report_month,
+       count(*) FILTER (WHERE channel IN ('Mobile App', 'Online Banking')) AS digital_txn_count,
+       count(*) FILTER (WHERE channel IN ('Branch', 'ATM')) AS branch_txn_count,
+       count(*) AS total_txn_count,
+       100.0 * count(*) FILTER (WHERE channel IN ('Mobile App', 'Online Banking')) / count(*) AS digital_adoption_pct,
+       sum(CASE WHEN channel IN ('Mobile App', 'Online Banking') THEN amount ELSE 0 END) AS digital_txn_volume,
+       sum(amount) AS total_txn_volume
+FROM c_bank_transactions
+WHERE status = 'Completed' AND transaction_date > DATE '2025-03-31' AND transaction_date <= DATE '2026-03-31'
+GROUP BY 1
+"""
+
+SEGMENT_SUMMARY_SQL = clean_views("customers", "loans", "credit_cards") + """
+, lo AS (SELECT customer_id, sum(outstanding_balance) AS bal, count(*) AS n FROM c_loans
+         WHERE loan_status NOT IN ('Paid Off', 'Written Off') GROUP BY 1),
+ca AS (SELECT customer_id, sum(utilization_rate) AS us, count(utilization_rate) AS un FROM c_credit_cards
+       WHERE is_active GROUP BY 1)
+SELECT c.customer_segment, c.risk_tier, count(*) AS customer_count,
+       avg(CAST(c.annual_income AS DOUBLE)) AS avg_income, avg(CAST(c.credit_score AS DOUBLE)) AS avg_credit_score,
+       avg(CAST(c.num_products AS DOUBLE)) AS avg_products_held, coalesce(sum(lo.bal), 0) AS total_loan_exposure,
+       CAST(sum(lo.bal) AS DOUBLE) / NULLIF(sum(lo.n), 0) AS avg_loan_balance,
+       100.0 * CAST(sum(ca.us) AS DOUBLE) / NULLIF(sum(ca.un), 0) AS avg_cc_utilization_pct,
+       100.0 * count(*) FILTER (WHERE c.is_digital_customer) / count(*) AS digital_adoption_pct
+FROM c_customers c LEFT JOIN lo USING (customer_id) LEFT JOIN ca USING (customer_id)
+WHERE c.is_active GROUP BY 1, 2
+"""
+
+HIGH_UTILIZATION_ALERTS_SQL = clean_views("credit_cards", "customers") + """
+SELECT k.card_id, k.customer_id, c.customer_segment, c.risk_tier, c.region, k.card_type, k.credit_limit,
+       k.current_balance, 100.0 * CAST(k.utilization_rate AS DOUBLE) AS utilization_pct, k.payment_status,
+       datediff('day', k.open_date, DATE '2026-03-31') AS account_age_days
+FROM c_credit_cards k JOIN c_customers c USING (customer_id)
+WHERE k.is_active AND k.utilization_rate > 0.80 AND k.payment_status NOT IN ('Charge-Off', 'Closed') AND c.is_active
+"""
+
+ROLLING_VOLUME_BY_REGION_SQL = clean_views("bank_transactions", "customers") + """
+, a AS (SELECT c.region, strftime(t.transaction_date, '%Y-%m') AS report_month, count(*) AS txn_count,
+               sum(t.amount) AS txn_volume, count(*) FILTER (WHERE t.is_fraud_flag) AS fraud_flags
+        FROM c_bank_transactions t JOIN c_customers c USING (customer_id)
+        WHERE t.status = 'Completed' GROUP BY 1, 2)
+SELECT region, report_month, txn_count, txn_volume, fraud_flags,
+       avg(CAST(txn_volume AS DOUBLE)) OVER (PARTITION BY region ORDER BY report_month
+                                            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_3mo_avg_volume,
+       lag(txn_volume) OVER (PARTITION BY region ORDER BY report_month) AS prior_month_volume,
+       txn_volume - lag(txn_volume) OVER (PARTITION BY region ORDER BY report_month) AS mom_change
+FROM a
+"""
+
+FRAUD_LOSS_YTD_SQL = """
+WITH a AS (SELECT strftime(flag_date, '%Y-%m') AS flag_month, year(min(flag_date)) AS flag_year, count(*) AS flag_count,
+                  count(*) FILTER (WHERE investigation_status = 'Confirmed Fraud') AS confirmed_count,
+                  sum(loss_amount) AS monthly_loss
+           FROM risk_fraud_flags GROUP BY 1)
+SELECT *, sum(monthly_loss) OVER (PARTITION BY flag_year ORDER BY flag_month ROWS BETWEEN UNBOUNDED PRECEDING
+                                  AND CURRENT ROW) AS ytd_cumulative_loss,
+       rank() OVER (PARTITION BY flag_year ORDER BY monthly_loss DESC) AS loss_rank_in_year
+FROM a
+"""
+
+BRANCH_QUARTILES_SQL = """
+WITH a AS (SELECT branch_id, avg(CAST(deposit_attainment AS DOUBLE)) AS avg_attainment,
+                  avg(CAST(csat_score AS DOUBLE)) AS avg_csat, sum(loan_originations) AS total_loan_originations
+           FROM branch_performance WHERE report_month BETWEEN '2025-09' AND '2026-03' GROUP BY 1)
+SELECT *, ntile(4) OVER (ORDER BY avg_attainment DESC, branch_id) AS performance_quartile,
+       percent_rank() OVER (ORDER BY avg_attainment DESC) AS performance_percentile
+FROM a
+"""
+
+STATE_RISK_HEATMAP_SQL = clean_views("customers", "loans", "bank_transactions", "risk_fraud_flags") + """
+, lo AS (SELECT customer_id, count(*) AS n, sum(CASE WHEN is_npl THEN outstanding_balance ELSE 0 END) AS npl,
+                sum(outstanding_balance) AS bal FROM c_loans GROUP BY 1),
+fl AS (SELECT t.customer_id, count(*) AS n, sum(f.loss_amount) AS loss
+       FROM c_risk_fraud_flags f JOIN c_bank_transactions t USING (transaction_id) GROUP BY 1)
+SELECT c.state, c.region, count(*) AS total_customers, coalesce(sum(lo.n), 0) AS total_loans,
+       coalesce(sum(lo.npl), 0) AS npl_balance, coalesce(sum(lo.bal), 0) AS total_loan_balance,
+       100.0 * CAST(coalesce(sum(lo.npl), 0) AS DOUBLE) / NULLIF(CAST(coalesce(sum(lo.bal), 0) AS DOUBLE), 0)
+           AS npl_ratio_pct,
+       coalesce(sum(fl.n), 0) AS fraud_flags, coalesce(sum(fl.loss), 0) AS total_fraud_loss,
+       avg(CAST(c.risk_tier AS DOUBLE)) AS avg_risk_tier, avg(CAST(c.credit_score AS DOUBLE)) AS avg_credit_score
+FROM c_customers c LEFT JOIN lo USING (customer_id) LEFT JOIN fl USING (customer_id)
+WHERE c.is_active GROUP BY 1, 2
+"""
