@@ -33,13 +33,16 @@ def first_version_order(df: DataFrame, key: list[str], first_by: str = "created_
 def dedup_keep_first(df: DataFrame, key: str | list[str], first_by: str = "created_at") -> DataFrame:
     """One row per key: the first delivered version.
 
-    A `row_number() == 1` filter, which Spark plans as a per-partition group limit before the
-    shuffle on the key and a final one after it, so repeated keys are thinned map-side.
-    The survivor depends only on row content, never on file order or partitioning.
+    Rows are hash-partitioned on the key and sorted within each partition; the first row of
+    each key is the one with no predecessor (`lag` is null). Almost every key is unique, so a
+    map-side per-key limit (what a `row_number() == 1` filter would plan) would sort every input
+    partition twice to drop a fraction of a percent of rows; this form sorts once, after the
+    shuffle, in parallel across reducers. The survivor depends only on row content, never on
+    file order or partitioning.
     """
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys).orderBy(*first_version_order(df, keys, first_by))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.withColumn("_prev", F.lag(F.lit(1)).over(w)).where(F.col("_prev").isNull()).drop("_prev")
 
 
 def find_duplicates(df: DataFrame, key: str) -> DataFrame:
