@@ -14,6 +14,7 @@ from ledgerframe.functions.numeric import mean, pct
 from ledgerframe.functions.quantiles import exact_percentile
 from ledgerframe.functions.rules import count_if
 from ledgerframe.functions.sql_views import clean_views
+from ledgerframe.sources.store import materialize
 
 
 def _zero():
@@ -32,7 +33,8 @@ def income_histogram(customers: DataFrame, bins: int = 40, clip: str = "0.97") -
     """Per segment, incomes capped at the segment's exact interpolated percentile `clip`,
     counted in `bins` equal bins from the minimum to the cap (the last bin closed), with
     every bin present; plus the overall exact median income on every row."""
-    inc = customers.where(F.col("annual_income").isNotNull()).select("customer_segment", "annual_income")
+    inc = materialize(
+        customers.where(F.col("annual_income").isNotNull()).select("customer_segment", "annual_income"))
     q = exact_percentile(inc, "annual_income", ["customer_segment"], clip)
     stats = q.select(
         "customer_segment",

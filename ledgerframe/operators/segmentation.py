@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerframe.sources.store import materialize
+
 SEGMENT_FEATURES = ["credit_score", "annual_income", "num_products", "risk_tier", "is_digital_customer"]
 Z_NAMES = ["z_credit_score", "z_annual_income", "z_num_products", "z_risk_tier", "z_is_digital"]
 CLUSTER_LABELS = [
@@ -144,7 +146,7 @@ def renumber_by_score(assigned: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def segment_customers(customers: DataFrame, k: int = 4, restarts: int = 15, seed: int = 42) -> DataFrame:
-    z = standardize(customers).persist(StorageLevel.MEMORY_AND_DISK)
+    z = materialize(standardize(customers))
     fit = fit_kmeans(z, k, restarts, seed)
     assigned = assign(z, fit.centres)
     return renumber_by_score(assigned, customers).select("customer_id", "cluster", "cluster_label")

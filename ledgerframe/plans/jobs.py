@@ -8,6 +8,7 @@ Report parameters default to the mart's reporting period, which ends on 2026-03-
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,23 @@ from pyspark.sql import functions as F
 from ledgerframe.operators import (analytics, cleaning, derive, forecast, kpis, measures, quality,
                                    reports, segmentation, stats)
 from ledgerframe.plans import refresh
-from ledgerframe.sources.mart import Mart, read_mart
+from ledgerframe.sources.mart import Mart, read_mart, write_report
 from ledgerframe.sources.store import run_folder
 
 # Last day of the mart's reporting period; the default as-of date of every look-back.
 PERIOD_END = "2026-03-31"
 
+log = logging.getLogger("ledgerframe.jobs")
+
+
+def _csv_report(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write a report as one headed CSV file (under a fresh run folder unless given) and
+    return the report."""
+    path = f"{out_dir or run_folder(spark, 'reports') + '/' + uuid.uuid4().hex}/{name}"
+    write_report(df, path)
+    log.info("wrote %s to %s", name, path)
+    return df
+
 
 class MartSource:
     """Where a job gets its three views of the mart: raw stored rows, the cleaned mart, and
@@ -167,8 +179,11 @@ def find_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.dedup_keep_first(raw(spark, source_dir, "bank_transactions").bank_transactions,
-                                     "transaction_id")
+    """One row per transaction id (first delivered version); logs the number of rows removed."""
+    t = raw(spark, source_dir, "bank_transactions").bank_transactions
+    out = cleaning.dedup_keep_first(t, "transaction_id")
+    log.info("dedup removed %d transaction rows", t.count() - out.count())
+    return out
 
 
 def impute_credit_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,7 +213,9 @@ def fill_unknown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flag_large_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     t = cleaning.flag_large_amounts(deduped(spark, source_dir, "bank_transactions").bank_transactions)
-    return t.select("transaction_id", "amount", "is_outlier_amount")
+    out = t.select("transaction_id", "amount", "is_outlier_amount")
+    log.info("flagged %d transactions above the amount limit", out.where("is_outlier_amount").count())
+    return out
 
 
 def clamp_age(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,8 +317,9 @@ def fraud_monthly_by_category(spark: SparkSession, source_dir: str) -> DataFrame
     return analytics.fraud_monthly_by_category(raw(spark, source_dir, "risk_fraud_flags").risk_fraud_flags)
 
 
-def fraud_loss_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.fraud_loss_by_category(raw(spark, source_dir, "risk_fraud_flags").risk_fraud_flags)
+def fraud_loss_by_category(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    df = analytics.fraud_loss_by_category(raw(spark, source_dir, "risk_fraud_flags").risk_fraud_flags)
+    return _csv_report(spark, df, "fraud_loss_by_category", out_dir)
 
 
 def detection_method_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -316,13 +334,15 @@ def fraud_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.fraud_totals(raw(spark, source_dir, "risk_fraud_flags").risk_fraud_flags)
 
 
-def delinquency_by_product_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+def delinquency_by_product_tier(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     m = cleaned(spark, source_dir, "loans", "customers")
-    return analytics.delinquency_by_product_tier(m.loans, m.customers)
+    df = analytics.delinquency_by_product_tier(m.loans, m.customers)
+    return _csv_report(spark, df, "credit_risk_delinquency_summary", out_dir)
 
 
 def delinquency_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.delinquency_heatmap(delinquency_by_product_tier(spark, source_dir))
+    m = cleaned(spark, source_dir, "loans", "customers")
+    return analytics.delinquency_heatmap(analytics.delinquency_by_product_tier(m.loans, m.customers))
 
 
 def npl_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,8 +415,9 @@ def deposit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.deposit_trend(cleaned(spark, source_dir, "bank_transactions").bank_transactions)
 
 
-def deposit_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.deposit_forecast(cleaned(spark, source_dir, "bank_transactions").bank_transactions)
+def deposit_forecast(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    df = forecast.deposit_forecast(cleaned(spark, source_dir, "bank_transactions").bank_transactions)
+    return _csv_report(spark, df, "deposit_forecast_6month", out_dir)
 
 
 def deposit_forecast_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -404,12 +425,13 @@ def deposit_forecast_by_region(spark: SparkSession, source_dir: str) -> DataFram
     return forecast.deposit_forecast_by_region(m.bank_transactions, m.customers)
 
 
-def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.correlation_matrix(cleaned(spark, source_dir, "customers").customers)
+def correlation_matrix(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    df = stats.correlation_matrix(cleaned(spark, source_dir, "customers").customers)
+    return _csv_report(spark, df, "correlation_matrix", out_dir)
 
 
 def key_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.key_correlations(correlation_matrix(spark, source_dir))
+    return stats.key_correlations(stats.correlation_matrix(cleaned(spark, source_dir, "customers").customers))
 
 
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -417,13 +439,15 @@ def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_customers(spark: SparkSession, source_dir: str, k: int = 4, restarts: int = 15,
-                      seed: int = 42) -> DataFrame:
-    return segmentation.segment_customers(cleaned(spark, source_dir, "customers").customers, k, restarts, seed)
+                      seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    df = segmentation.segment_customers(cleaned(spark, source_dir, "customers").customers, k, restarts, seed)
+    return _csv_report(spark, df, "customer_segments", out_dir)
 
 
-def cluster_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def cluster_profiles(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     c = cleaned(spark, source_dir, "customers").customers
-    return segmentation.cluster_profiles(segmentation.segment_customers(c), c)
+    df = segmentation.cluster_profiles(segmentation.segment_customers(c), c)
+    return _csv_report(spark, df, "customer_cluster_profiles", out_dir)
 
 
 def cluster_silhouette(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as _dt
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
@@ -78,3 +79,15 @@ class VersionedStore:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return os.path.join(work_root(spark), "ledgerframe", name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once for several downstream passes.
+
+    With a shared checkpoint folder configured, the rows are written there and the lineage is
+    cut, so a lost executor does not force recomputing the upstream shuffles; otherwise the
+    rows are persisted to memory and local disk and recomputed from lineage if lost.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
