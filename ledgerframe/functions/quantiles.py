@@ -50,9 +50,6 @@ def exact_percentile(df: DataFrame, value: str, by: list[str], p: float | str,
     pct_hi, frac]` where the percentile is `pct_lo + (pct_hi - pct_lo) * frac`, with `frac` an
     exact decimal, so callers can keep decimal arithmetic.
     """
-    if not by:
-        out = exact_percentile(df.withColumn("_g", F.lit(0)), value, ["_g"], p, accuracy)
-        return out.drop("_g")
     pd = Decimal(str(p))
     margin = min(Decimal("0.5"), Decimal(4) / Decimal(accuracy))
     p_lo = float(max(Decimal(0), pd - margin))
@@ -105,4 +102,7 @@ def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
 
 
 def _join_on(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
-    return left.join(right, by, "inner")
+    """Attach per-group statistics; ungrouped (one-row) statistics become scalar subqueries."""
+    if by:
+        return left.join(right, by, "inner")
+    return left.select("*", *[right.select(c).scalar().alias(c) for c in right.columns])

@@ -55,12 +55,10 @@ def income_histogram(customers: DataFrame, bins: int = 40, clip: str = "0.97") -
     med = exact_percentile(inc, "annual_income", [], "0.5").select(
         (F.col("pct_lo") + (F.col("pct_hi") - F.col("pct_lo")) * F.col("frac")).cast("double")
         .alias("overall_median_income"),
-        F.lit(0).alias("_g"),
     )
     width = (F.col("_cap") - F.col("_min")).cast("double") / bins
-    out = grid.join(counts, ["customer_segment", "bin"], "left").withColumn("_g", F.lit(0)).join(
-        F.broadcast(med), "_g", "left"
-    )
+    out = grid.join(counts, ["customer_segment", "bin"], "left").select(
+        "*", med.scalar().alias("overall_median_income"))
     return out.select(
         "customer_segment", "bin",
         (F.col("_min").cast("double") + (F.col("bin") - 1) * width).alias("bin_low"),

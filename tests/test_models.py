@@ -87,3 +87,30 @@ def test_kmeans_finds_planted_clusters_at_a_fixed_point(spark):
     d = ((pts[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
     own = d[np.arange(len(pts)), lab]
     assert np.all(own <= d.min(axis=1) + 1e-6)
+
+
+def test_income_histogram_matches_a_direct_computation(spark, odd):
+    from decimal import Decimal as D
+    from ledgerframe.operators import analytics
+    c = jobs.cleaned(spark, odd, "customers").customers
+    got = {(r.customer_segment, r.bin): r for r in analytics.income_histogram(c).collect()}
+    pdf = c.where("annual_income is not null").select("customer_segment", "annual_income").toPandas()
+    allv = sorted(pdf["annual_income"])
+    n = len(allv)
+    med = (allv[(n - 1) // 2] + allv[n // 2]) / 2
+    for seg, g in pdf.groupby("customer_segment"):
+        v = sorted(g["annual_income"])
+        pos = D("0.97") * (len(v) - 1)
+        lo = int(pos)
+        hi = min(lo + 1, len(v) - 1)
+        cap = v[lo] + (v[hi] - v[lo]) * (pos - lo)
+        mn = v[0]
+        counts = [0] * 40
+        for x in v:
+            x = min(x, cap)
+            b = 1 if cap <= mn else min(int((x - mn) * 40 / (cap - mn)) + 1, 40)
+            counts[b - 1] += 1
+        for b in range(1, 41):
+            r = got[(seg, b)]
+            assert r.customer_count == counts[b - 1], (seg, b)
+            assert abs(r.overall_median_income - float(med)) < 1e-6
