@@ -7,9 +7,9 @@ the DataFrame code; the constants live beside each report in its module.
 
 from __future__ import annotations
 
-from ledgerframe.operators import analytics, kpis, quality, reports
+from ledgerframe.operators import analytics, kpis, measures, quality, reports
 
-_MODULES = (kpis, analytics, reports, quality)
+_MODULES = (kpis, analytics, reports, quality, measures)
 
 
 def _collect() -> dict[str, str]:
