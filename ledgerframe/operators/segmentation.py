@@ -10,6 +10,7 @@ runs Lloyd steps as DataFrame aggregations until the assignment is a fixed point
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,20 +103,25 @@ class KMeansFit:
     cost: float
 
 
-def fit_kmeans(points: DataFrame, k: int, restarts: int, seed: int = 42, max_iter: int = 100) -> KMeansFit:
-    """Best of `restarts` MLlib fits by training cost, refined to a fixed point."""
+def fit_kmeans(points: DataFrame, k: int, restarts: int, seed: int = 42, max_iter: int = 100,
+               parallelism: int = 4) -> KMeansFit:
+    """Best of `restarts` MLlib fits by training cost (ties to the earlier seed), refined to a
+    fixed point. Restarts are independent Spark jobs submitted from a small thread pool, as
+    MLlib's own model selection does, so small fits overlap instead of queueing."""
     vec = VectorAssembler(inputCols=Z_NAMES, outputCol="features").transform(points)
     vec = vec.select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    best = None
+
+    def one(r: int):
+        model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(vec)
+        return model.summary.trainingCost, r, [list(map(float, c)) for c in model.clusterCenters()]
+
     try:
-        for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
+            fits = list(pool.map(one, range(restarts)))
     finally:
         vec.unpersist()
-    centres = lloyd_fixed_point(points, best[1])
+    best = min(fits, key=lambda f: (f[0], f[1]))
+    centres = lloyd_fixed_point(points, best[2])
     cost = assign(points, centres).select(
         F.sum(_assigned_sqdist(centres)).alias("c")).first()["c"]
     return KMeansFit(k, centres, float(cost))
