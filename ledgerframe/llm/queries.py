@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerframe.llm.bpe import encode_and_decode
+from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.token_counts import count_tokens
 
 
@@ -18,6 +21,18 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    coded = encode_and_decode(documents(spark, folder), tokenizer("word_bpe_49k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens packed into training sequences of 1,024 tokens."""
+    return pack_documents(documents(spark, folder), tokenizer("byte_bpe_50k.tiktoken"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, flagging those beyond a 2,048-token context."""
     return count_tokens(documents(spark, folder), tokenizer("word_bpe_49k.json"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +30,9 @@ SPACED[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[0x30:0x3A] = ALPHANUMERIC[0x41:0x5B] = ALPHANUMERIC[0x61:0x7B] = ALPHANUMERIC[0x80:] = True
 
+#: Bytes of text that a task turns into output at a time.
+PART_BYTES = 4_000_000
+
 _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
 
 
@@ -85,6 +89,17 @@ def hash_of(word: str, lower: bool = True) -> int:
     return int(span_hashes(prefix_hashes(raw, lower), np.array([0]), np.array([len(raw)]))[0])
 
 
+def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about PART_BYTES of text, so that what a task makes of them stays small."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], dict]], columns: str,
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Apply a function to batches of whole texts; returns the id column and the function's columns.
@@ -105,9 +120,8 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], dict]]
         from pyspark.sql.pandas.types import to_arrow_type
 
         apply = make()
-        for batch in batches:
-            texts = [t or b"" for t in batch.column(1).to_pylist()]
-            got = apply(texts)
+        for batch in (part for whole in batches for part in in_parts(whole)):
+            got = apply([t or b"" for t in batch.column(1).to_pylist()])
             ids = batch.column(0)
             if "_row" in got:
                 ids = ids.take(pa.array(got["_row"], type=pa.int64()))
