@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm.bpe import encode_and_decode
 from ledgerframe.llm.packing import pack_documents
+from ledgerframe.llm.quality_rules import quality_rules
 from ledgerframe.llm.token_counts import count_tokens
 
 
@@ -36,3 +37,10 @@ def packing(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, flagging those beyond a 2,048-token context."""
     return count_tokens(documents(spark, folder), tokenizer("word_bpe_49k.json"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document and whether quality rules keep it."""
+    return quality_rules(documents(spark, folder), tokenizer("piece_bpe_32k.model")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "chars_per_token", "byte_share", "token_entropy")

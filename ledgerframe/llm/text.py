@@ -7,13 +7,12 @@ polynomial prefix sum, so no Python code runs per word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -91,7 +90,7 @@ def hash_of(word: str, lower: bool = True) -> int:
 
 def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A batch in slices of about PART_BYTES of text, so that what a task makes of them stays small."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
@@ -101,18 +100,20 @@ def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], dict]], columns: str,
-              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+              id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Apply a function to batches of whole texts; returns the id column and the function's columns.
 
     `make` runs once in each task and returns a function from a list of texts (UTF-8 bytes, null
     as empty) to one array or list per column of the DDL string `columns`. A column named `_row`
     in its result holds, for each output row, the position of its text in the batch; without it
-    there is one output row per text. Other columns of `docs` are not read.
+    there is one output row per text. Columns of `docs` named in `keep` are passed on after the id;
+    others are not read.
     """
-    narrow = docs.select(docs[id_col].alias("_id"), docs[text_col].cast("binary").alias("_text"))
+    carried = [id_col, *keep]
+    narrow = docs.select(docs[text_col].cast("binary").alias("_text"), *[docs[c] for c in carried])
     result = StructType.fromDDL(columns)
     kinds = {f.name: f.dataType for f in result.fields}
-    out = narrow.select(F.col("_id").alias(id_col)).schema
+    out = docs.select(*[docs[c] for c in carried]).schema
     for f in result.fields:
         out = out.add(f.name, f.dataType)
 
@@ -121,11 +122,12 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], dict]]
 
         apply = make()
         for batch in (part for whole in batches for part in in_parts(whole)):
-            got = apply([t or b"" for t in batch.column(1).to_pylist()])
-            ids = batch.column(0)
+            got = apply([t or b"" for t in batch.column(0).to_pylist()])
+            arrays = batch.columns[1:]
             if "_row" in got:
-                ids = ids.take(pa.array(got["_row"], type=pa.int64()))
-            arrays = [ids] + [pa.array(got[name], type=to_arrow_type(kind)) for name, kind in kinds.items()]
-            yield pa.RecordBatch.from_arrays(arrays, names=[id_col, *kinds])
+                rows = pa.array(got["_row"], type=pa.int64())
+                arrays = [a.take(rows) for a in arrays]
+            arrays += [pa.array(got[name], type=to_arrow_type(kind)) for name, kind in kinds.items()]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*carried, *kinds])
 
     return narrow.mapInArrow(run, out)
