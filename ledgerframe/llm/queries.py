@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.bpe import encode_and_decode
+from ledgerframe.llm.licence_scan import scan_licences
 from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.quality_rules import quality_rules
 from ledgerframe.llm.token_counts import count_tokens
@@ -44,3 +45,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules(documents(spark, folder), tokenizer("piece_bpe_32k.model")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "chars_per_token", "byte_share", "token_entropy")
+
+
+def licence_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and licence wording found in every document."""
+    return scan_licences(documents(spark, folder))
