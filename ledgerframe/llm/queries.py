@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerframe.llm import quality_classifier, toxicity
 from ledgerframe.llm.bpe import encode_and_decode
 from ledgerframe.llm.licence_scan import scan_licences
 from ledgerframe.llm.packing import pack_documents
@@ -50,3 +51,22 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scans(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and licence wording found in every document."""
     return scan_licences(documents(spark, folder))
+
+
+def scored(spark: SparkSession, folder: str, classifier, label: str, folds: int, fold: int) -> DataFrame:
+    """Scores of all documents from a model that has not seen the labels of one fold of ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    model = classifier.train(docs, labels.where(~held_out), label)
+    return classifier.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                                (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the labels is held out to test the model."""
+    return scored(spark, folder, toxicity, "toxic", folds=4, fold=2)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is; a fifth of the labels is held out to test the model."""
+    return scored(spark, folder, quality_classifier, "quality", folds=5, fold=0)
