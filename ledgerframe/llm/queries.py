@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm import quality_classifier, toxicity
 from ledgerframe.llm.bpe import encode_and_decode
+from ledgerframe.llm.embedding_dedup import near_duplicate_embeddings
 from ledgerframe.llm.licence_scan import scan_licences
 from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.quality_rules import quality_rules
@@ -70,3 +71,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document is; a fifth of the labels is held out to test the model."""
     return scored(spark, folder, quality_classifier, "quality", folds=5, fold=0)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-equal embeddings of the same label."""
+    return near_duplicate_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
