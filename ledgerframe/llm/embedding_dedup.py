@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.blocks import groups, in_one_task, roots
 from ledgerframe.llm.components import components
 from ledgerframe.llm.storage import stored
 from ledgerframe.llm.text import mix
@@ -102,7 +103,7 @@ def meetings(cell: int, ids: np.ndarray, x: np.ndarray, places: np.ndarray, live
     Returns ids, their numbers of links, and for each the least id it is connected to by these links.
     """
     guests, hosts = np.flatnonzero(visits), np.flatnonzero(lives)
-    links, root = np.zeros(len(ids), dtype=np.int64), ids.copy()
+    links = np.zeros(len(ids), dtype=np.int64)
     own = places[:, ::PROBES]
     pairs = []
     for at in range(0, len(guests), 256):
@@ -122,14 +123,7 @@ def meetings(cell: int, ids: np.ndarray, x: np.ndarray, places: np.ndarray, live
         i, j = i[first], j[first]
         links += np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
         pairs.append((i, j))
-    i, j = (np.concatenate(side) for side in zip(*pairs)) if pairs else (np.zeros(0, int),) * 2
-    while len(i):
-        before = root.copy()
-        low = np.minimum(root[i], root[j])
-        np.minimum.at(root, i, low)
-        np.minimum.at(root, j, low)
-        if (before == root).all():
-            break
+    root = roots(ids, *(np.concatenate(side) for side in zip(*pairs))) if pairs else ids
     linked = links > 0
     return ids[linked], links[linked], root[linked]
 
@@ -137,29 +131,15 @@ def meetings(cell: int, ids: np.ndarray, x: np.ndarray, places: np.ndarray, live
 def compare(blocks: DataFrame, dimensions: int, least: float) -> DataFrame:
     """Run `meetings` on each group of rows with equal cell and block numbers; rows come sorted by them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in itertools.chain(batches, [None]):
-            table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if rest or batch else None
-            if table is None or not table.num_rows:
-                continue
-            rows = table.combine_chunks().to_batches()[0]
-            keys = np.stack([rows.column(k).to_numpy() for k in range(3)], axis=1)
-            bounds = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-            if batch is not None:  # the last group may go on in the next batch
-                rest = rows.slice(bounds[-2])
-                bounds.pop()
-            ids = rows.column("id").to_numpy()
-            found = []
+        for rows in groups(batches, 3):
             lives, visits = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("lives", "visits"))
-            for start, end in zip(bounds, bounds[1:]):
-                part = slice(start, end)
-                if end - start < 2 or not lives[part].any() or not visits[part].any():
-                    continue
-                x = np.frombuffer(b"".join(rows.column("vector").slice(start, end - start).to_pylist()), dtype=np.float64)
-                places = rows.column("cells").slice(start, end - start).flatten().to_numpy().reshape(end - start, -1)
-                found.append(meetings(keys[start, 0], ids[part], x.reshape(-1, dimensions), places, lives[part], visits[part], least))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["id", "links", "root"])
+            if len(lives) < 2 or not lives.any() or not visits.any():
+                continue
+            x = np.frombuffer(b"".join(rows.column("vector").to_pylist()), dtype=np.float64).reshape(-1, dimensions)
+            places = rows.column("cells").flatten().to_numpy().reshape(len(x), -1)
+            found = meetings(rows.column(0)[0].as_py(), rows.column("id").to_numpy(), x, places, lives, visits, least)
+            if len(found[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["id", "links", "root"])
 
     return blocks.mapInArrow(run, "id long, links long, root long")
 
@@ -193,8 +173,8 @@ def near_duplicate_embeddings(vectors: DataFrame, cosine: float = 0.93, dimensio
     members = as_visitor.unionByName(as_resident).groupBy("cell", "row", "column", "id").agg(
         F.max("visits").alias("visits"), F.max("lives").alias("lives"))
     keys = ["cell", "row", "column"]
-    blocks = members.join(placed, "id").select(*keys, "id", "vector", "cells", "visits", "lives").repartition(*keys).sortWithinPartitions(*keys)
-    found = stored(compare(blocks, dimensions, cosine))
+    blocks = members.join(placed, "id").select(*keys, "id", "vector", "cells", "visits", "lives")
+    found = stored(compare(in_one_task(blocks, *keys), dimensions, cosine))
     reached = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     return unique.select("id").join(counts, "id", "left").join(reached, F.col("id") == F.col("node"), "left").select(

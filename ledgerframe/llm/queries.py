@@ -11,6 +11,7 @@ from ledgerframe.llm import quality_classifier, toxicity
 from ledgerframe.llm.bpe import encode_and_decode
 from ledgerframe.llm.embedding_dedup import near_duplicate_embeddings
 from ledgerframe.llm.licence_scan import scan_licences
+from ledgerframe.llm.minhash_dedup import near_duplicates
 from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.quality_rules import quality_rules
 from ledgerframe.llm.token_counts import count_tokens
@@ -76,3 +77,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-equal embeddings of the same label."""
     return near_duplicate_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their word pairs, and whom each group keeps."""
+    return near_duplicates(documents(spark, folder), percent=80, words=2)
