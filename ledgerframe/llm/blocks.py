@@ -32,25 +32,38 @@ def in_one_task(members: DataFrame, *keys: str) -> DataFrame:
     return members.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
-    """The runs of rows with equal values in the first `keys` integer columns, over the batches of a task."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """The batches of a task cut anew, so that rows with equal values in the first `keys` columns stay together."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        values = np.stack([batch.column(k).to_numpy() for k in range(keys)], axis=1)
-        bounds = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(values)]
-        if rest and any(rest[0].column(k)[0].as_py() != values[0, k] for k in range(keys)):
+        bounds = group_bounds(batch, keys)
+        if rest and any(rest[0].column(k)[0].as_py() != batch.column(k)[0].as_py() for k in range(keys)):
             yield pa.concat_batches(rest)
             rest = []
-        for start, end in zip(bounds, bounds[1:-1]):
-            yield pa.concat_batches([*rest, batch.slice(start, end - start)]) if rest else batch.slice(start, end - start)
+        if len(bounds) > 2:
+            yield pa.concat_batches([*rest, batch.slice(0, bounds[-2])])
             rest = []
         rest.append(batch.slice(bounds[-2]))
     if rest:
         yield pa.concat_batches(rest)
 
 
+def group_bounds(batch: pa.RecordBatch, keys: int) -> list[int]:
+    """Where runs of rows with equal values in the first `keys` integer columns start, and the number of rows."""
+    values = np.stack([batch.column(k).to_numpy() for k in range(keys)], axis=1)
+    return [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(values)]
+
+
+def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with equal values in the first `keys` integer columns, over the batches of a task."""
+    for batch in whole_groups(batches, keys):
+        bounds = group_bounds(batch, keys)
+        for start, end in zip(bounds, bounds[1:]):
+            yield batch.slice(start, end - start)
+
+
 def roots(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """For each id the least id that the links between positions i and j lead to."""
     root = ids.copy()

@@ -14,6 +14,7 @@ from ledgerframe.llm.licence_scan import scan_licences
 from ledgerframe.llm.minhash_dedup import near_duplicates
 from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.quality_rules import quality_rules
+from ledgerframe.llm.repeated_passages import remove_repeated_passages
 from ledgerframe.llm.token_counts import count_tokens
 
 
@@ -82,3 +83,10 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their word pairs, and whom each group keeps."""
     return near_duplicates(documents(spark, folder), percent=80, words=2)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    return remove_repeated_passages(documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"))

@@ -100,17 +100,19 @@ def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], dict]], columns: str,
-              id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+              id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (),
+              beside: str | None = None) -> DataFrame:
     """Apply a function to batches of whole texts; returns the id column and the function's columns.
 
     `make` runs once in each task and returns a function from a list of texts (UTF-8 bytes, null
     as empty) to one array or list per column of the DDL string `columns`. A column named `_row`
     in its result holds, for each output row, the position of its text in the batch; without it
     there is one output row per text. Columns of `docs` named in `keep` are passed on after the id;
-    others are not read.
+    others are not read. The values of a column named by `beside` go to the function as a second list.
     """
     carried = [id_col, *keep]
-    narrow = docs.select(docs[text_col].cast("binary").alias("_text"), *[docs[c] for c in carried])
+    extra = [docs[beside].alias("_beside")] if beside else []
+    narrow = docs.select(docs[text_col].cast("binary").alias("_text"), *[docs[c] for c in carried], *extra)
     result = StructType.fromDDL(columns)
     kinds = {f.name: f.dataType for f in result.fields}
     out = docs.select(*[docs[c] for c in carried]).schema
@@ -122,8 +124,8 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], dict]]
 
         apply = make()
         for batch in (part for whole in batches for part in in_parts(whole)):
-            got = apply([t or b"" for t in batch.column(0).to_pylist()])
-            arrays = batch.columns[1:]
+            got = apply([t or b"" for t in batch.column(0).to_pylist()], *[c.to_pylist() for c in batch.columns[1 + len(carried):]])
+            arrays = batch.columns[1:1 + len(carried)]
             if "_row" in got:
                 rows = pa.array(got["_row"], type=pa.int64())
                 arrays = [a.take(rows) for a in arrays]
