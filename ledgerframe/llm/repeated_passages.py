@@ -136,12 +136,13 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                             keep: tuple[str, ...] = ()) -> DataFrame:
+                             keep: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
     """Remove every byte that a repeated window of `width` bytes covers; the first occurrence goes too.
 
     Texts are UTF-8 bytes, null as empty; matches do not cross documents, and all are judged on the
     input. One row per input row: `n_bytes`, `n_removed`, `spans` (removed runs as first byte and end) and
-    `remaining` (the other bytes, binary). Repeated rows repeat each other's text. Columns in `keep` are
+    `remaining` (the other bytes, binary; with `as_text` a string without characters that a cut went
+    through). Repeated rows repeat each other's text. Columns in `keep` are
     passed on; others are ignored.
     """
     def without():
@@ -149,7 +150,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, id_col: str = "d
             spans = [merged(s, len(raw)) for raw, s in zip(raws, found)]
             rest = [b"".join(raw[a:b] for a, b in zip([0, *(e for _, e in s)], [*(f for f, _ in s), len(raw)])) for raw, s in zip(raws, spans)]
             return {"n_bytes": [len(raw) for raw in raws], "n_removed": [len(raw) - len(r) for raw, r in zip(raws, rest)],
-                    "spans": [[{"first": a, "end": b} for a, b in s] for s in spans], "remaining": rest}
+                    "spans": [[{"first": a, "end": b} for a, b in s] for s in spans],
+                    "remaining": [r.decode("utf-8", "ignore") for r in rest] if as_text else rest}
         return apply
 
     carried = [id_col, *keep]
@@ -157,6 +159,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, id_col: str = "d
                         *[docs[c].alias(f"_{c}") for c in carried])
     found = repeated_spans(texts, width).withColumnRenamed("key", "of").withColumnRenamed("spans", "found")
     result = map_texts(texts.join(found, F.col("key") == F.col("of"), "left"), without,
-                       "n_bytes long, n_removed long, spans array<struct<first:long,end:long>>, remaining binary",
+                       "n_bytes long, n_removed long, spans array<struct<first:long,end:long>>, remaining "
+                       + ("string" if as_text else "binary"),
                        f"_{id_col}", "raw", keep=[f"_{c}" for c in keep], beside="found")
     return result.withColumnsRenamed({f"_{c}": c for c in carried})

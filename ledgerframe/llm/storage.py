@@ -1,18 +1,24 @@
-"""Cutting lineage through the shared checkpoint folder."""
+"""Shared storage for intermediate results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints; one under the warehouse where it names none."""
+    sc = spark.sparkContext
+    return (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+            or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
 
 
 def stored(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and keep its rows in the shared checkpoint folder.
 
     Later passes read those files, also after executors are lost; Spark removes them once nothing
-    refers to them. A folder under the warehouse is used only where the session names none.
+    refers to them.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        folder = sc.getConf().get("spark.checkpoint.dir") or f"{df.sparkSession.conf.get('spark.sql.warehouse.dir')}/checkpoints"
-        sc.setCheckpointDir(folder)
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
