@@ -56,6 +56,16 @@ def group_bounds(batch: pa.RecordBatch, keys: int) -> list[int]:
     return [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(values)]
 
 
+def few_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int) -> Iterator[pa.RecordBatch]:
+    """Whole groups together in parts of at least `rows` rows, so that a part is larger only by its last group."""
+    for batch in whole_groups(batches, keys):
+        start = 0
+        for end in group_bounds(batch, keys)[1:]:
+            if end - start >= rows or end == batch.num_rows:
+                yield batch.slice(start, end - start)
+                start = end
+
+
 def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
     """The runs of rows with equal values in the first `keys` integer columns, over the batches of a task."""
     for batch in whole_groups(batches, keys):

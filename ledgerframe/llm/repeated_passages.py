@@ -6,7 +6,7 @@ stretches of neighbouring starts whose windows hold the same least hash of a sho
 have equal least grams, so only stretches with the same gram can repeat one another. Most stretches
 are settled by counting: a gram that occurs once ends the matter, and a stretch whose whole text occurs
 twice is repeated throughout. Texts of the remaining stretches, one for each different text, meet by their
-gram, and their windows are compared one by one.
+gram, and a suffix array of them, built with a difference cover, puts equal windows side by side.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.blocks import in_one_task, whole_groups
+from ledgerframe.llm.blocks import few_groups, in_one_task
 from ledgerframe.llm.storage import stored
+from ledgerframe.llm.suffixes import equal_ahead, suffix_order
 from ledgerframe.llm.text import map_texts, prefix_hashes, span_hashes
 
 #: Bytes of the grams that bring equal windows together.
 GRAM = 40
-#: Bytes of stretches whose windows are compared at a time, as far as whole groups allow.
-COMPARED_BYTES = 4_000_000
+#: Stretches whose suffixes are sorted together, more only where one gram has more.
+SORTED_TOGETHER = 3000
 
 
 def running(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -64,30 +65,35 @@ def stretches(raw: bytes, width: int) -> tuple[np.ndarray, ...]:
 
 
 def repeated_windows(texts: list[bytes], width: int) -> Iterator[tuple[int, int, int]]:
-    """Runs of bytes (text, start, end) covered by windows that start at more than one place of these texts."""
-    whole = b"".join(texts)
-    ends = np.cumsum([len(t) for t in texts])
-    first = ends - np.array([len(t) for t in texts])
-    counts = ends - first - width + 1
-    of = np.repeat(np.arange(len(texts)), counts)
-    at = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = first[of] + at
-    windows = span_hashes(prefix_hashes(whole), starts, starts + width)
-    order = np.argsort(windows)
-    same = windows[order[1:]] == windows[order[:-1]]
-    again = np.zeros(len(of), dtype=bool)
-    again[order[1:][same]] = again[order[:-1][same]] = True
+    """Runs of bytes (text, start, end) covered by windows that start at more than one place of these texts.
+
+    In the suffix order of all texts, equal windows are neighbours, so each suffix is compared with the next.
+    """
+    lengths = np.array([len(t) for t in texts]) + 1
+    first = np.cumsum(lengths) - lengths
+    # A zero ends each text; the bytes of the texts, which may hold any value, move up by one.
+    whole = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int64) + 2
+    whole[first + lengths - 1] = 1
+    order = suffix_order(whole)
+    of = np.repeat(np.arange(len(texts)), lengths)
+    at = np.arange(len(whole)) - first[of]
+    room = at + width < lengths[of]
+    near = np.flatnonzero(room[order[1:]] & room[order[:-1]])
+    a, b = order[near], order[near + 1]
+    same = equal_ahead(whole - 2, a, b, width)
+    again = np.zeros(len(whole), dtype=bool)
+    again[a[same]] = again[b[same]] = True
     hits = np.flatnonzero(again)
     if len(hits):
-        breaks = np.flatnonzero((np.diff(hits) != 1) | (np.diff(of[hits]) != 0))
-        for a, b in zip(hits[np.concatenate([[0], breaks + 1])].tolist(), hits[np.concatenate([breaks, [len(hits) - 1]])].tolist()):
-            yield int(of[a]), int(at[a]), int(at[b]) + width
+        breaks = np.flatnonzero(np.diff(hits) != 1)
+        for start, last in zip(hits[np.concatenate([[0], breaks + 1])].tolist(), hits[np.concatenate([breaks, [len(hits) - 1]])].tolist()):
+            yield int(of[start]), int(at[start]), int(at[last]) + width
 
 
 def compare_stretches(rows: DataFrame, width: int) -> DataFrame:
     """Byte spans of documents that windows of stretches with the same gram repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, 1):
+        for batch in few_groups(batches, 1, SORTED_TOGETHER):
             found = list(repeated_windows(batch.column("stretch").to_pylist(), width))
             if found:
                 of, start, end = (np.array(c) for c in zip(*found))

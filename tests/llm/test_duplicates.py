@@ -9,6 +9,7 @@ from ledgerframe.llm.components import components
 from ledgerframe.llm.embedding_dedup import near_duplicate_embeddings
 from ledgerframe.llm.minhash_dedup import near_duplicates
 from ledgerframe.llm.repeated_passages import remove_repeated_passages
+from ledgerframe.llm.suffixes import suffix_order
 
 
 class Groups:
@@ -115,3 +116,11 @@ def test_empty_tables(spark, documents):
     assert near_duplicates(documents([])).count() == 0
     assert remove_repeated_passages(documents([])).count() == 0
     assert near_duplicate_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_suffix_order():
+    rng = random.Random(10)
+    for length in [*range(12), *(rng.randrange(12, 90) for _ in range(150))]:
+        letters = rng.choice([1, 2, 5])
+        text = np.array([rng.randint(1, letters) for _ in range(length)], dtype=np.int64)
+        assert suffix_order(text).tolist() == sorted(range(length), key=lambda i: text[i:].tolist())
