@@ -591,7 +591,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
 # ---- streaming ----------------------------------------------------------------------------
 
 def stream_transactions_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the transaction files into the bucketed upsert store; the stored rows."""
+    """Stream the transactions into a store with one row per id; the stored rows."""
     from ledgerframe.streaming import ingest
     r = root or f"{run_folder(spark, 'txn_ingest')}/{uuid.uuid4().hex}"
     q, sink = ingest.ingest_transactions(spark, source_dir, r)
@@ -609,9 +609,9 @@ def stream_fraud_monthly(spark: SparkSession, source_dir: str, root: str | None
 
 
 def transaction_velocity_alerts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Stream transactions through the velocity rule; the alerts whose windows have closed."""
+    """Stream transactions into daily totals per customer; the days beyond the limits."""
     from ledgerframe.streaming import ingest
     r = root or f"{run_folder(spark, 'velocity')}/{uuid.uuid4().hex}"
-    q = ingest.velocity_alert_stream(spark, source_dir, r)
+    q, watch = ingest.velocity_alert_stream(spark, source_dir, r)
     q.awaitTermination()
-    return spark.read.parquet(f"{r}/alerts")
+    return watch.alerts()
