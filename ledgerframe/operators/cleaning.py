@@ -45,16 +45,6 @@ def dedup_keep_first(df: DataFrame, key: str | list[str], first_by: str = "creat
     return df.withColumn("_prev", F.lag(F.lit(1)).over(w)).where(F.col("_prev").isNull()).drop("_prev")
 
 
-def find_duplicates(df: DataFrame, key: str) -> DataFrame:
-    """Keys stored more than once with how many rows carry them, largest first."""
-    return (
-        df.groupBy(F.col(key).alias("key_value"))
-        .agg(F.count("*").alias("duplicate_count"))
-        .where(F.col("duplicate_count") > 1)
-        .where(F.col("key_value").isNotNull())
-    )
-
-
 def credit_score_medians(customers: DataFrame) -> DataFrame:
     """Floor of the exact median credit score per segment (out-of-range scores included)."""
     med = discrete_median(customers, "credit_score", ["customer_segment"])
@@ -79,16 +69,14 @@ def rate_means(loans: DataFrame) -> DataFrame:
 def _fill_from(df: DataFrame, stats: DataFrame, by: str, col: str, marker: str) -> DataFrame:
     """Fill nulls of `col` from a per-group statistic; `marker` records rows actually filled.
 
-    The statistics table has one row per distinct group value, so adaptive execution can
-    broadcast it once its size is known at run time.
+    The groups are the few values of a label column, so their statistics travel as one map and
+    no row of `df` has to move to meet them.
     """
     fill = f"_fill_{col}"
-    out = df.join(stats, by, "left").select(*df.columns, fill)
-    return (
-        out.withColumn(marker, F.col(col).isNull() & F.col(fill).isNotNull())
-        .withColumn(col, F.coalesce(F.col(col), F.col(fill)))
-        .drop(fill)
-    )
+    entries = F.collect_list(F.struct(by, fill))
+    known = stats.where(F.col(by).isNotNull() & F.col(fill).isNotNull()).agg(F.map_from_entries(entries)).scalar()
+    value = F.element_at(known, F.col(by))
+    return df.withColumn(marker, F.col(col).isNull() & value.isNotNull()).withColumn(col, F.coalesce(F.col(col), value))
 
 
 def impute_credit_score(customers: DataFrame) -> DataFrame:

@@ -130,33 +130,7 @@ def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None) -> None:
-    w = df
-    if partition_by:
-        # Cluster rows of one partition value together so each task writes few files.
-        w = w.repartition(*[F.col(p) for p in partition_by])
-    if sort_by:
-        w = w.sortWithinPartitions(*sort_by)
-    writer = w.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write a headed CSV report. Reports are small aggregates, so one file is the default."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df  # only the write is one task, not the work before it
     out.write.mode("overwrite").option("header", True).csv(path)
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for the cluster, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    try:
-        v = spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        v = None
-    return v or None
