@@ -15,11 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.storage import stored
+from ledgerframe.llm.storage import small_side, stored
 from ledgerframe.llm.text import SPACED, map_texts, mix, prefix_hashes, span_hashes, word_spans
 
 WINDOW = 5
-KEPT_WORDS, KEPT_LENGTH = 600_000, 48
+KEPT_WORDS, KEPT_LENGTH = 400_000, 48
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
@@ -127,14 +127,14 @@ def with_verdict(measured: DataFrame, group_col: str = "lang", width: float = 5.
         100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).withColumn("_group", F.coalesce(F.col(group_col), F.lit("")))
     passing = rows.where(~F.col("base_failed"))
     median = lambda c: F.percentile_approx(c, 0.5, 10_000)
-    middle = passing.groupBy("_group").agg(median("chars_per_token").alias("_fit"), median("byte_share").alias("_bytes"),
-                                           median("token_entropy").alias("_entropy"))
+    middle = small_side(passing.groupBy("_group").agg(
+        median("chars_per_token").alias("_fit"), median("byte_share").alias("_bytes"), median("token_entropy").alias("_entropy")))
     tokens = F.when(F.col("chars_per_token") > 0, F.col("word_chars") / F.col("chars_per_token")).otherwise(0)
     distance = F.abs(F.col("chars_per_token") - F.col("_fit")) * F.sqrt(tokens)
     spread = passing.join(middle, "_group").groupBy("_group").agg((1.4826 * median(distance)).alias("_spread"))
     inside = (distance <= width * F.greatest("_spread", F.lit(least_spread))) & (
         F.col("token_entropy") >= F.col("_entropy") - entropy_slack) & (F.col("byte_share") <= F.col("_bytes") + byte_slack)
-    return rows.join(middle.join(spread, "_group"), "_group", "left").withColumn(
+    return rows.join(small_side(middle.join(spread, "_group")), "_group", "left").withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).select(
             *measured.columns, "base_failed", "kept")
 

@@ -26,7 +26,7 @@ from ledgerframe.llm.text import map_texts, prefix_hashes, span_hashes
 #: Bytes of the grams that bring equal windows together.
 GRAM = 40
 #: Stretches whose suffixes are sorted together, more only where one gram has more.
-SORTED_TOGETHER = 3000
+SORTED_TOGETHER = 1500
 
 
 def running(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

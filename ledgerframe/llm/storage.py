@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,3 +23,9 @@ def stored(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def small_side(df: DataFrame, most: int = 10_000) -> DataFrame:
+    """Store the small side of a join and have it broadcast, unless it has more than `most` rows."""
+    kept = stored(df)
+    return F.broadcast(kept) if kept.count() <= most else kept
