@@ -87,12 +87,12 @@ def exact_percentile(df: DataFrame, value: str, by: list[str], p: float | str,
     band = _join_on(vals, stats.select(*by, "_L", "_U", "_below", "_r_lo", "_r_hi"), by).where(
         (F.col(value) >= F.col("_L")) & (F.col(value) <= F.col("_U"))
     )
+    # Equal values share a row, so a value that many rows hold does not make its group larger.
+    counts = band.groupBy(*gcols, value, "_below", "_r_lo", "_r_hi").agg(F.count("*").alias("_times"))
     w = Window.partitionBy(*gcols).orderBy(value)
-    band = band.withColumn("_rank", F.row_number().over(w) - 1 + F.col("_below"))
-    picked = band.groupBy(*gcols).agg(
-        F.min(F.when(F.col("_rank") == F.col("_r_lo"), F.col(value))).alias("pct_lo"),
-        F.min(F.when(F.col("_rank") == F.col("_r_hi"), F.col(value))).alias("pct_hi"),
-    )
+    counts = counts.withColumn("_past", F.sum("_times").over(w) + F.col("_below"))
+    at = lambda rank: F.min(F.when((F.col(rank) < F.col("_past")) & (F.col(rank) >= F.col("_past") - F.col("_times")), F.col(value)))
+    picked = counts.groupBy(*gcols).agg(at("_r_lo").alias("pct_lo"), at("_r_hi").alias("pct_hi"))
     out = _join_on(stats.select(*by, "n", "v_min", "v_max", "frac"), picked, by)
     return out
 
@@ -105,4 +105,5 @@ def _join_on(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
     """Attach per-group statistics; ungrouped (one-row) statistics become scalar subqueries."""
     if by:
         return left.join(right, by, "inner")
-    return left.select("*", *[right.select(c).scalar().alias(c) for c in right.columns])
+    one = right.select(F.struct("*")).scalar().alias("_one")
+    return left.select("*", one).select(*left.columns, *[F.col(f"_one.{c}").alias(c) for c in right.columns])

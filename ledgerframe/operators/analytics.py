@@ -178,16 +178,8 @@ def delinquency_by_product_tier(loans: DataFrame, customers: DataFrame) -> DataF
 
 def delinquency_heatmap(by_tier: DataFrame, tiers=(1, 2, 3, 4, 5)) -> DataFrame:
     """Delinquency rate as loan type x tier, the tiers given explicitly; missing cells 0."""
-    types = by_tier.select("loan_type").distinct()
-    p = (
-        by_tier.where(F.col("risk_tier").isin(list(tiers)))
-        .groupBy("loan_type").pivot("risk_tier", list(tiers)).agg(F.first("delinquency_rate"))
-    )
-    out = types.join(p, "loan_type", "left")
-    return out.select(
-        "loan_type",
-        *[F.coalesce(F.col(str(t)), F.lit(0.0)).alias(f"tier_{t}") for t in tiers],
-    )
+    rate = lambda tier: F.max(F.when(F.col("risk_tier") == tier, F.col("delinquency_rate")))
+    return by_tier.groupBy("loan_type").agg(*[F.coalesce(rate(t), F.lit(0.0)).alias(f"tier_{t}") for t in tiers])
 
 
 def npl_by_region(loans: DataFrame, customers: DataFrame, alert: Decimal = Decimal("5000000")) -> DataFrame:

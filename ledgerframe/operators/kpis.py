@@ -260,7 +260,7 @@ def segment_summary(customers: DataFrame, loans: DataFrame, cards: DataFrame) ->
         mean("annual_income").alias("avg_income"),
         mean("credit_score").alias("avg_credit_score"),
         mean("num_products").alias("avg_products_held"),
-        F.coalesce(F.sum("_open_balance"), _zero()).alias("total_loan_exposure"),
+        F.coalesce(F.sum("_open_balance"), _zero()).cast("decimal(28,2)").alias("total_loan_exposure"),
         F.sum("_open_balance").alias("_bal"),
         F.sum("_open_loans").alias("_nl"),
         F.sum("_util_sum").alias("_us"),

@@ -1,6 +1,6 @@
 """The datasets behind the four dashboards (executive, risk, branch, customer).
 
-Each builder returns named DataFrames. `as_feed` turns any such bundle into one long table
+Each builder returns named DataFrames; its filters apply to every one of them. `as_feed` turns any such bundle into one long table
 `(dataset, grain, measure, value)` that a BI tool can load as a single feed: the grain columns
 of each row are kept as a JSON object and every numeric measure becomes one row.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ledgerframe.functions import rules
 from ledgerframe.operators import analytics, kpis, measures, reports, segmentation
 from ledgerframe.sources.mart import Mart
+from ledgerframe.sources.store import materialize
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -48,23 +49,25 @@ HEADLINE = {
 
 
 def executive_datasets(mart: Mart, filters: dict | None = None) -> dict[str, DataFrame]:
+    mart = measures.slice_mart(mart, filters)
     perf = mart.branch_performance
     return {
-        "headline": measures.evaluate(mart, HEADLINE["executive"], (), filters),
+        "headline": measures.evaluate(mart, HEADLINE["executive"]),
         "monthly_deposits_vs_target": perf.groupBy("report_month").agg(
             F.sum("actual_deposits").alias("actual_deposits"), F.sum("deposit_target").alias("deposit_target")),
         "loan_mix": analytics.loan_portfolio_mix(mart.loans),
         "attainment_by_region": measures.evaluate(
-            mart, ["branch_deposits", "deposit_target", "deposit_attainment"], ["branches.region"], filters),
+            mart, ["branch_deposits", "deposit_target", "deposit_attainment"], ["branches.region"]),
         "tier_distribution": analytics.risk_tier_distribution(mart.customers),
     }
 
 
 def risk_datasets(mart: Mart, as_of, filters: dict | None = None) -> dict[str, DataFrame]:
+    mart = measures.slice_mart(mart, filters)
     recent = mart.risk_fraud_flags.where(
         (F.col("flag_date") > F.date_sub(F.lit(str(as_of)).cast("date"), 30))
         & (F.col("flag_date") <= F.lit(str(as_of)).cast("date")))
-    head = measures.evaluate(mart, HEADLINE["risk"], (), filters).select(
+    head = measures.evaluate(mart, HEADLINE["risk"]).select(
         "*", recent.agg(F.count("*")).scalar().alias("flags_last_30_days"))
     by_tier = analytics.delinquency_by_product_tier(mart.loans, mart.customers)
     util = (
@@ -88,6 +91,7 @@ def risk_datasets(mart: Mart, as_of, filters: dict | None = None) -> dict[str, D
 
 
 def branch_datasets(mart: Mart, start_month: str, end_month: str, filters: dict | None = None) -> dict[str, DataFrame]:
+    mart = measures.slice_mart(mart, filters)
     perf = mart.branch_performance.where(F.col("report_month").between(start_month, end_month))
     summary = reports.branch_performance_summary(mart.branch_performance, mart.branches, start_month, end_month)
     ranked = summary.withColumn(
@@ -96,7 +100,7 @@ def branch_datasets(mart: Mart, start_month: str, end_month: str, filters: dict
         "branch_type").agg(F.sum("operating_expenses").alias("operating_expenses"),
                            F.sum(rules.revenue()).alias("estimated_revenue"))
     return {
-        "headline": measures.evaluate(mart, HEADLINE["branch"], (), filters),
+        "headline": measures.evaluate(mart, HEADLINE["branch"]),
         "branch_ranking": ranked,
         "new_accounts_by_region": perf.groupBy("report_month", "region").agg(
             F.sum("new_accounts_opened").alias("new_accounts")),
@@ -108,18 +112,22 @@ def branch_datasets(mart: Mart, start_month: str, end_month: str, filters: dict
 
 def customer_datasets(mart: Mart, cleaned: Mart, filters: dict | None = None,
                       sample_size: int = 2000, seed: int = 42) -> dict[str, DataFrame]:
-    """`mart` is one row per id (for the measures); `cleaned` feeds the segmentation."""
+    """`mart` is one row per id (for the measures); `cleaned` feeds the segmentation.
+
+    Clusters are those of all customers; filters choose which of them are shown.
+    """
+    assigned = materialize(segmentation.segment_customers(cleaned.customers))
+    mart, cleaned = measures.slice_mart(mart, filters), measures.slice_mart(cleaned, filters)
     sample = (
         cleaned.customers.where(F.col("annual_income").isNotNull() & F.col("credit_score").isNotNull())
         .select("customer_id", "customer_segment", "annual_income", "credit_score")
         .orderBy(F.xxhash64("customer_id", F.lit(seed)), "customer_id").limit(sample_size)
     )
-    assigned = segmentation.segment_customers(cleaned.customers)
     util_hist = mart.credit_cards.where(F.col("is_active") & F.col("utilization_rate").isNotNull()).groupBy(
         F.least(F.width_bucket(F.col("utilization_rate").cast("double"), F.lit(0.0), F.lit(1.0), F.lit(10)),
                 F.lit(11)).alias("utilization_bucket")).agg(F.count("*").alias("cards"))
     return {
-        "headline": measures.evaluate(mart, HEADLINE["customer"], (), filters),
+        "headline": measures.evaluate(mart, HEADLINE["customer"]),
         "segment_mix": analytics.segment_distribution(mart.customers),
         "income_score_sample": sample,
         "cluster_summary": segmentation.cluster_profiles(assigned, cleaned.customers),
