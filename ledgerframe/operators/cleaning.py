@@ -193,7 +193,7 @@ def dedup_tables(mart: Mart) -> Mart:
     return mart.with_tables(**out)
 
 
-# Steps counted by `clean_mart_changes`, per table, in the order they run.
+# Steps whose changed rows are counted, per table, in the order they run.
 CLEAN_STEPS = [
     ("customers", "dedup", None),
     ("bank_transactions", "dedup", None),
@@ -208,30 +208,3 @@ CLEAN_STEPS = [
     ("bank_transactions", "fill_channel", "_chg_channel"),
     ("bank_transactions", "flag_outlier_amount", "is_outlier_amount"),
 ]
-
-
-def clean_mart_changes(raw: Mart, cleaned_with_markers: Mart) -> DataFrame:
-    """Rows changed by each cleaning step, in long form `(table_name, step, rows_changed)`.
-
-    One count over the raw rows and one aggregation over the cleaned rows (with markers) per
-    table. Rows removed by dedup are the raw count minus the kept count, summed from signed
-    long-form rows so no two aggregates are ever joined.
-    """
-    parts = []
-    for table in ("customers", "bank_transactions", "loans", "credit_cards"):
-        steps = [(s, m) for t, s, m in CLEAN_STEPS if t == table and m is not None]
-        parts.append(raw.table(table).agg(F.count("*").alias("rows_changed")).select(
-            F.lit(table).alias("table_name"), F.lit("dedup").alias("step"), "rows_changed"))
-        aggs = [(-F.count("*")).alias("dedup")]
-        aggs += [rules.count_if(F.col(marker)).alias(step) for step, marker in steps]
-        after = cleaned_with_markers.table(table).agg(*aggs)
-        names = ["dedup"] + [s for s, _ in steps]
-        parts.append(after.select(
-            F.lit(table).alias("table_name"),
-            F.explode(F.array(*[F.struct(F.lit(n).alias("step"), F.col(n).cast("bigint").alias("rows_changed"))
-                                for n in names])).alias("_s"),
-        ).select("table_name", "_s.step", "_s.rows_changed"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name", "step").agg(F.sum("rows_changed").cast("bigint").alias("rows_changed"))

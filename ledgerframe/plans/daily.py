@@ -7,11 +7,13 @@ from the stored versions, so each report reads cleaned Parquet instead of re-cle
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import inspect
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import analytics, cleaning, forecast, segmentation, stats
-from ledgerframe.plans import dashboards, jobs, refresh
+from ledgerframe.plans import jobs, refresh
 from ledgerframe.sources.mart import Mart, write_report
 from ledgerframe.sources.store import VersionedStore
 
@@ -67,28 +69,42 @@ class StoredSource(jobs.MartSource):
         return Mart(**out)
 
 
-# Reports rebuilt by the daily refresh: every report job except the exploratory k sweep.
+# Reports and dashboard feeds rebuilt by the daily refresh.
 REFRESH_REPORTS = [
     "table_row_counts", "find_duplicates", "quality_scorecard", "loans_without_active_customer",
-    "orphan_fraud_flags", "over_limit_cards", "npl_flag_mismatch", "region_from_state",
-    "loan_to_deposit_monthly", "revenue_by_product", "cost_to_income_by_region",
+    "orphan_fraud_flags", "over_limit_cards", "npl_flag_mismatch", "region_from_state", "branch_ratios", "card_terms",
+    "open_fraud_cases", "loan_to_deposit_monthly", "revenue_by_product", "cost_to_income_by_region",
     "delinquency_by_product_region", "npl_by_product", "fraud_trend", "risk_concentration",
     "branch_attainment_ranking", "digital_channel_split", "segment_summary", "high_utilization_alerts",
     "rolling_volume_by_region", "fraud_loss_ytd", "branch_quartiles", "state_risk_heatmap",
     "segment_distribution", "risk_tier_distribution", "income_histogram", "monthly_transaction_volume",
-    "loan_portfolio_mix", "fraud_monthly_by_category", "fraud_loss_by_category",
-    "detection_method_effectiveness", "monthly_fraud_loss", "fraud_totals", "delinquency_by_product_tier",
-    "delinquency_heatmap", "npl_by_region", "portfolio_totals", "branch_performance_summary",
-    "loan_risk_report", "fraud_summary", "customer_360", "deposit_trend", "deposit_forecast",
-    "deposit_forecast_by_region", "correlation_matrix", "kpi_financial", "kpi_risk", "kpi_operations",
-    "kpi_customer", "kpi_time_intelligence", "kpi_scorecard", "kpi_by_customer_region", "monthly_measures",
-    "income_quantiles_approx", "monthly_active_customers_approx", "customer_risk_profile",
+    "loan_portfolio_mix", "fraud_monthly_by_category", "detection_method_effectiveness", "monthly_fraud_loss",
+    "fraud_totals", "delinquency_heatmap", "npl_by_region", "portfolio_totals", "branch_performance_summary",
+    "loan_risk_report", "fraud_summary", "customer_360", "deposit_trend", "deposit_forecast_by_region",
+    "key_correlations", "kpi_financial", "kpi_risk", "kpi_operations", "kpi_customer", "kpi_time_intelligence",
+    "kpi_scorecard", "kpi_by_customer_region", "monthly_measures", "income_quantiles_approx",
+    "monthly_active_customers_approx", "customer_risk_profile", "new_account_velocity", "early_warning_outreach",
+    "fraud_detection_time", "branch_efficiency",
+    "executive_datasets", "risk_datasets", "branch_datasets", "customer_datasets",
 ]
 
 
+def dated(job, as_of: str) -> dict[str, str]:
+    """The arguments by which a report looks back from a date: a year, or up to its month."""
+    values = {"as_of": as_of, "start_month": jobs.months_back(as_of, 11), "end_month": as_of[:7],
+              "start": f"{jobs.months_back(as_of, 11)}-01", "end": as_of}
+    taken = inspect.signature(job).parameters
+    if "end_month" in taken and taken.get("start_month") and taken["start_month"].default == jobs.HISTORY_START:
+        del values["start_month"]  # histories start where the mart does
+    return {name: value for name, value in values.items() if name in taken}
+
+
 def daily_refresh(spark: SparkSession, source_dir: str, root: str, as_of: str = jobs.PERIOD_END) -> DataFrame:
-    """Reload, clean, validate and store the mart, then rebuild every report and dashboard
-    feed. Returns one row per step or report with its output path and row count."""
+    """Reload, clean, validate and store the mart, then rebuild every report and dashboard feed as of a date.
+
+    Returns one row per step or report: its output path, row count, and `status`, which is `failed`
+    where validation found violated key or foreign-key rules. All output lies under `root`.
+    """
     loaded = VersionedStore(spark, f"{root}/mart")
     cleaned = VersionedStore(spark, f"{root}/cleaned_mart")
     lres = refresh.load_mart(spark, source_dir, loaded.root)
@@ -97,26 +113,14 @@ def daily_refresh(spark: SparkSession, source_dir: str, root: str, as_of: str =
     run = lres.version
     vres = refresh.validate_mart(spark, raw, f"{root}/validation/{run}")
     src = StoredSource(spark, loaded, cleaned, lres.version, cres.version)
-    log = [("load_mart", loaded.path(lres.version, ""), lres.counts.count()),
-           ("clean_mart", cleaned.path(cres.version, ""), cres.changes.count()),
-           ("validate_mart", f"{root}/validation/{run}", vres.violations.count())]
-    reports_root = f"{root}/reports/{run}"
+    log = [("load_mart", loaded.path(lres.version, ""), lres.counts.count(), "ok"),
+           ("clean_mart", cleaned.path(cres.version, ""), cres.changes.count(), "ok"),
+           ("validate_mart", f"{root}/validation/{run}", vres.violations.count(), "ok" if vres.passed else "failed")]
     for name in REFRESH_REPORTS:
-        df = getattr(jobs, name)(spark, src)
-        path = f"{reports_root}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        log.append((name, path, spark.read.parquet(path).count()))
-    dedup = src.deduped(*jobs.ALL_TABLES)
-    clean_all = src.cleaned(*jobs.ALL_TABLES)
-    feeds = {
-        "executive_datasets": dashboards.executive_datasets(dedup),
-        "risk_datasets": dashboards.risk_datasets(dedup, as_of),
-        "branch_datasets": dashboards.branch_datasets(dedup, "2025-04", as_of[:7]),
-        "customer_datasets": dashboards.customer_datasets(dedup, clean_all),
-    }
-    for name, ds in feeds.items():
-        path = f"{reports_root}/{name}"
-        dashboards.as_feed(ds).write.mode("errorifexists").parquet(path)
-        log.append((name, path, spark.read.parquet(path).count()))
-    out = spark.createDataFrame(log, "step string, path string, rows bigint")
+        job, path, rows = getattr(jobs, name), f"{root}/reports/{run}/{name}", Observation()
+        job(spark, src, **dated(job, as_of)).observe(rows, F.count("*").alias("n")).write.mode("errorifexists").parquet(path)
+        log.append((name, path, rows.get["n"], "ok"))
+    csv = analytics_reports(spark, src.cleaned(*jobs.ALL_TABLES), f"{root}/reports/{run}/csv")
+    log += [(r["report"], r["path"], r["rows"], "ok") for r in csv.collect()]
+    out = spark.createDataFrame(log, "step string, path string, rows bigint, status string")
     return out.withColumn("as_of", F.lit(as_of).cast("date"))

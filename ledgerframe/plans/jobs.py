@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import (analytics, cleaning, derive, forecast, kpis, measures, quality,
+from ledgerframe.operators import (analytics, cleaning, derive, forecast, kpis, measures, monitoring, quality,
                                    reports, segmentation, stats)
 from ledgerframe.plans import refresh
 from ledgerframe.sources.mart import Mart, read_mart, write_report
@@ -22,10 +22,18 @@ from ledgerframe.sources.store import run_folder
 
 # Last day of the mart's reporting period; the default as-of date of every look-back.
 PERIOD_END = "2026-03-31"
+# Month in which the mart's transaction history begins.
+HISTORY_START = "2023-01"
 
 log = logging.getLogger("ledgerframe.jobs")
 
 
+def months_back(as_of: str, months: int) -> str:
+    """The month (yyyy-MM) that lies so many months before that of a date."""
+    year, month = divmod(int(as_of[:4]) * 12 + int(as_of[5:7]) - 1 - months, 12)
+    return f"{year:04d}-{month + 1:02d}"
+
+
 def _csv_report(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     """Write a report as one headed CSV file (under a fresh run folder unless given) and
     return the report."""
@@ -178,12 +186,13 @@ def find_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
                                        "credit_cards"))
 
 
-def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per transaction id (first delivered version); logs the number of rows removed."""
+def dedup_keep_first(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per transaction id (first delivered version); the number of rows removed is written as a report."""
     t = raw(spark, source_dir, "bank_transactions").bank_transactions
-    out = cleaning.dedup_keep_first(t, "transaction_id")
-    log.info("dedup removed %d transaction rows", t.count() - out.count())
-    return out
+    ids = t.groupBy("transaction_id").agg(F.count("*").alias("n"))
+    _csv_report(spark, ids.agg(F.sum("n").alias("rows_read"), (F.sum("n") - F.count("*")).alias("rows_removed")),
+                "transactions_removed", out_dir)
+    return cleaning.dedup_keep_first(t, "transaction_id")
 
 
 def impute_credit_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,10 +220,11 @@ def fill_unknown(spark: SparkSession, source_dir: str) -> DataFrame:
     return t.select("transaction_id", "channel")
 
 
-def flag_large_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def flag_large_amounts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Transactions with a mark on large amounts; the number of marked ones is written as a report."""
     t = cleaning.flag_large_amounts(deduped(spark, source_dir, "bank_transactions").bank_transactions)
     out = t.select("transaction_id", "amount", "is_outlier_amount")
-    log.info("flagged %d transactions above the amount limit", out.where("is_outlier_amount").count())
+    _csv_report(spark, out.agg(F.count_if("is_outlier_amount").alias("rows_flagged")), "large_amounts_flagged", out_dir)
     return out
 
 
@@ -397,11 +407,13 @@ def customer_fraud_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_fraud_history(m.risk_fraud_flags, m.customers)
 
 
-def customer_risk_profile(spark: SparkSession, source_dir: str, as_of: str = PERIOD_END) -> DataFrame:
+def customer_risk_profile(spark: SparkSession, source_dir: str, as_of: str = PERIOD_END,
+                          customer_ids: list[str] | None = None) -> DataFrame:
+    """Basics, loans, active cards, recent transactions and fraud history of the given customers, or of all."""
     m = cleaned(spark, source_dir, "customers", "loans", "credit_cards", "bank_transactions", "risk_fraud_flags")
-    prof = reports.customer_risk_profile(m.customers, m.loans, m.credit_cards, m.bank_transactions,
-                                         m.risk_fraud_flags, as_of)
-    return reports.risk_profile_overview(prof)
+    ids = spark.createDataFrame([(i,) for i in customer_ids], "customer_id string") if customer_ids is not None else None
+    return reports.risk_profile_parts(reports.customer_risk_profile(
+        m.customers, m.loans, m.credit_cards, m.bank_transactions, m.risk_fraud_flags, as_of, ids))
 
 
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,6 +421,28 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_360(m.customers, m.loans, m.credit_cards, m.bank_transactions, m.risk_fraud_flags)
 
 
+# ---- watch lists and service measures ------------------------------------------------------
+
+def new_account_velocity(spark: SparkSession, source_dir: str, as_of: str = PERIOD_END) -> DataFrame:
+    m = cleaned(spark, source_dir, "customers", "bank_transactions", "risk_fraud_flags")
+    return monitoring.new_account_velocity(m.customers, m.bank_transactions, m.risk_fraud_flags, as_of)
+
+
+def early_warning_outreach(spark: SparkSession, source_dir: str, as_of: str = PERIOD_END) -> DataFrame:
+    m = cleaned(spark, source_dir, "customers", "loans", "credit_cards")
+    return monitoring.early_warning_outreach(m.customers, m.loans, m.credit_cards, as_of)
+
+
+def fraud_detection_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = raw(spark, source_dir, "risk_fraud_flags", "bank_transactions")
+    return monitoring.fraud_detection_time(m.risk_fraud_flags, m.bank_transactions)
+
+
+def branch_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = raw(spark, source_dir, "branches", "branch_performance")
+    return monitoring.branch_efficiency(m.branches, m.branch_performance)
+
+
 # ---- forecasting, correlation, segmentation ------------------------------------------------
 
 def deposit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -484,15 +518,16 @@ def kpi_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.kpi_customer(m.customers, m.credit_cards)
 
 
-def kpi_time_intelligence(spark: SparkSession, source_dir: str, start_month: str = "2023-01",
+def kpi_time_intelligence(spark: SparkSession, source_dir: str, start_month: str = HISTORY_START,
                           end_month: str = "2026-03") -> DataFrame:
     m = deduped(spark, source_dir, "bank_transactions", "risk_fraud_flags")
     return measures.kpi_time_intelligence(spark, m.bank_transactions, m.risk_fraud_flags, start_month, end_month)
 
 
-def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_scorecard(spark: SparkSession, source_dir: str, end_month: str = PERIOD_END[:7]) -> DataFrame:
+    months = kpi_time_intelligence(spark, source_dir, end_month=end_month)
     return measures.kpi_scorecard(kpi_risk(spark, source_dir), kpi_financial(spark, source_dir),
-                                  kpi_operations(spark, source_dir), kpi_time_intelligence(spark, source_dir))
+                                  kpi_operations(spark, source_dir), months, end_month)
 
 
 def kpi_by_customer_region(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -500,7 +535,7 @@ def kpi_by_customer_region(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.kpi_by_customer_region(m.customers, m.bank_transactions, m.loans, m.risk_fraud_flags)
 
 
-def monthly_measures(spark: SparkSession, source_dir: str, start_month: str = "2023-01",
+def monthly_measures(spark: SparkSession, source_dir: str, start_month: str = HISTORY_START,
                      end_month: str = "2026-03") -> DataFrame:
     m = deduped(spark, source_dir, "bank_transactions", "risk_fraud_flags")
     return measures.monthly_measures(spark, m.bank_transactions, m.risk_fraud_flags, start_month, end_month)
@@ -546,15 +581,15 @@ def validate_mart(spark: SparkSession, source_dir: str, out_dir: str | None = No
     return refresh.validate_mart(spark, raw(spark, source_dir, *ALL_TABLES), out, strict).violations
 
 
-def _dashboard(spark: SparkSession, source, builder: str) -> DataFrame:
+def _dashboard(spark: SparkSession, source, builder: str, as_of: str = PERIOD_END) -> DataFrame:
     from ledgerframe.plans import dashboards
     dedup = deduped(spark, source, *ALL_TABLES)
     if builder == "executive":
         ds = dashboards.executive_datasets(dedup)
     elif builder == "risk":
-        ds = dashboards.risk_datasets(dedup, PERIOD_END)
+        ds = dashboards.risk_datasets(dedup, as_of)
     elif builder == "branch":
-        ds = dashboards.branch_datasets(dedup, "2025-04", PERIOD_END[:7])
+        ds = dashboards.branch_datasets(dedup, months_back(as_of, 11), as_of[:7])
     else:
         ds = dashboards.customer_datasets(dedup, cleaned(spark, source, *ALL_TABLES))
     return dashboards.as_feed(ds)
@@ -564,12 +599,12 @@ def executive_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dashboard(spark, source_dir, "executive")
 
 
-def risk_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dashboard(spark, source_dir, "risk")
+def risk_datasets(spark: SparkSession, source_dir: str, as_of: str = PERIOD_END) -> DataFrame:
+    return _dashboard(spark, source_dir, "risk", as_of)
 
 
-def branch_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dashboard(spark, source_dir, "branch")
+def branch_datasets(spark: SparkSession, source_dir: str, as_of: str = PERIOD_END) -> DataFrame:
+    return _dashboard(spark, source_dir, "branch", as_of)
 
 
 def customer_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
