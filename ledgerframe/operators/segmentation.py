@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def lloyd_fixed_point(points: DataFrame, centres: list[list[float]], max_iter: i
         if np.allclose(np.array(new), np.array(centres), rtol=0, atol=1e-12):
             return new
         centres = new
-    return centres
+    raise RuntimeError(f"k-means with {k} clusters still moves after {max_iter} steps")
 
 
 @dataclass(frozen=True)
@@ -250,11 +251,12 @@ def silhouette(points: DataFrame, cluster_col: str = "cluster", k: int | None =
 
 
 def kmeans_sweep(points: DataFrame, ks=range(2, 9), restarts: int = 10, seed: int = 42) -> DataFrame:
-    """Best inertia and its exact silhouette for each k."""
-    spark = points.sparkSession
+    """Best inertia for each k, and the silhouette by squared Euclidean distance, whose cost is linear."""
+    points = materialize(points)
+    judge = ClusteringEvaluator(predictionCol="cluster", distanceMeasure="squaredEuclidean")
     rows = []
     for k in ks:
         fit = fit_kmeans(points, k, restarts, seed)
-        sil = silhouette(assign(points, fit.centres), k=k).first()["silhouette"]
-        rows.append((int(k), float(fit.cost), float(sil)))
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+        clustered = VectorAssembler(inputCols=Z_NAMES, outputCol="features").transform(assign(points, fit.centres))
+        rows.append((int(k), float(fit.cost), float(judge.evaluate(clustered))))
+    return points.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette double")

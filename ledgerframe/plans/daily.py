@@ -84,7 +84,7 @@ REFRESH_REPORTS = [
     "key_correlations", "kpi_financial", "kpi_risk", "kpi_operations", "kpi_customer", "kpi_time_intelligence",
     "kpi_scorecard", "kpi_by_customer_region", "monthly_measures", "income_quantiles_approx",
     "monthly_active_customers_approx", "customer_risk_profile", "new_account_velocity", "early_warning_outreach",
-    "fraud_detection_time", "branch_efficiency",
+    "fraud_detection_time", "branch_efficiency", "credit_risk_scores",
     "executive_datasets", "risk_datasets", "branch_datasets", "customer_datasets",
 ]
 
@@ -118,7 +118,8 @@ def daily_refresh(spark: SparkSession, source_dir: str, root: str, as_of: str =
            ("validate_mart", f"{root}/validation/{run}", vres.violations.count(), "ok" if vres.passed else "failed")]
     for name in REFRESH_REPORTS:
         job, path, rows = getattr(jobs, name), f"{root}/reports/{run}/{name}", Observation()
-        job(spark, src, **dated(job, as_of)).observe(rows, F.count("*").alias("n")).write.mode("errorifexists").parquet(path)
+        files = {"out_dir": f"{path}_files"} if "out_dir" in inspect.signature(job).parameters else {}
+        job(spark, src, **dated(job, as_of), **files).observe(rows, F.count("*").alias("n")).write.mode("errorifexists").parquet(path)
         log.append((name, path, rows.get["n"], "ok"))
     csv = analytics_reports(spark, src.cleaned(*jobs.ALL_TABLES), f"{root}/reports/{run}/csv")
     log += [(r["report"], r["path"], r["rows"], "ok") for r in csv.collect()]

@@ -9,16 +9,17 @@ Report parameters default to the mart's reporting period, which ends on 2026-03-
 from __future__ import annotations
 
 import logging
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import (analytics, cleaning, derive, forecast, kpis, measures, monitoring, quality,
+from ledgerframe.operators import (analytics, cleaning, credit_risk, derive, forecast, kpis, masking, measures, monitoring, quality,
                                    reports, segmentation, stats)
 from ledgerframe.plans import refresh
 from ledgerframe.sources.mart import Mart, read_mart, write_report
-from ledgerframe.sources.store import run_folder
+from ledgerframe.sources.store import VersionedStore, run_folder
 
 # Last day of the mart's reporting period; the default as-of date of every look-back.
 PERIOD_END = "2026-03-31"
@@ -574,6 +575,25 @@ def clean_mart(spark: SparkSession, source_dir: str, store_root: str | None = No
     return refresh.clean_mart(spark, m, root, now).changes
 
 
+def mask_mart(spark: SparkSession, source_dir: str, store_root: str | None = None, secret: str | None = None) -> DataFrame:
+    """Store a copy of the mart without identities; rows, customers and rows without a customer per table.
+
+    The same secret gives the same pseudonyms again; without one a new secret is drawn and forgotten.
+    """
+    store = VersionedStore(spark, store_root or run_folder(spark, "masked_mart"))
+    version = refresh.write_tables(store, dict(masking.mask_mart(
+        raw(spark, source_dir, *ALL_TABLES), secret or secrets.token_hex(32)).items()))
+    return masking.link_counts(refresh.read_stored(store, ALL_TABLES, version))
+
+
+def credit_risk_scores(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Probability of being non-performing for every active loan; the fitted model is stored for new loans."""
+    m = cleaned(spark, source_dir, "loans", "customers")
+    scores, model = credit_risk.credit_risk_scores(m.loans, m.customers)
+    model.coalesce(1).write.parquet(f"{out_dir or run_folder(spark, 'credit_risk') + '/' + uuid.uuid4().hex}/model")
+    return scores
+
+
 def validate_mart(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                   strict: bool = False) -> DataFrame:
     """Every structural check as one violations table, written with the offending rows."""

@@ -65,13 +65,14 @@ def test_jobs_report_their_counts(spark, odd, scratch):
 
 def test_refresh_looks_back_from_its_date(spark, sf0001, scratch, monkeypatch):
     monkeypatch.setattr(daily, "REFRESH_REPORTS", ["fraud_trend", "cost_to_income_by_region", "kpi_time_intelligence",
-                                                   "customer_basics", "branch_datasets"])
+                                                   "customer_basics", "branch_datasets", "credit_risk_scores"])
     monkeypatch.setattr(daily, "analytics_reports", lambda spark, mart, out: spark.createDataFrame(
         [("csv", out, 0)], "report string, path string, rows bigint"))
     log = {r.step: r for r in daily.daily_refresh(spark, sf0001, scratch, as_of="2025-06-30").collect()}
     assert all(r.path.startswith(scratch) for r in log.values())
     assert log["validate_mart"].status == "failed"  # the data set has repeated keys
     read = lambda name: spark.read.parquet(log[name].path)
+    assert spark.read.parquet(f"{log['credit_risk_scores'].path}_files/model").count() == 7
     months = [r[0] for r in read("fraud_trend").select("flag_month").distinct().collect()]
     assert months and "2024-07" <= min(months) and max(months) <= "2025-06"
     assert read("kpi_time_intelligence").agg({"month": "max"}).first()[0] == "2025-06"
