@@ -567,6 +567,12 @@ def load_mart(spark: SparkSession, source_dir: str, store_root: str | None = Non
     return refresh.load_mart(spark, source_dir, root).counts
 
 
+def load_mart_csv(spark: SparkSession, source_dir: str, store_root: str | None = None,
+                  loaded_at: str = PERIOD_END + " 00:00:00") -> DataFrame:
+    """Load the mart from its CSV files; per column, how many fields were empty or did not fit."""
+    return refresh.load_mart_csv(spark, source_dir, store_root or run_folder(spark, "mart_from_csv"), loaded_at).counts
+
+
 def clean_mart(spark: SparkSession, source_dir: str, store_root: str | None = None,
                now: str = PERIOD_END + " 00:00:00") -> DataFrame:
     """Clean the four keyed tables into a new version of the cleaned mart; rows changed per step."""

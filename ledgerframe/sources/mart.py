@@ -12,6 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerframe.sources.schemas import TABLES, TableSpec
 
@@ -78,43 +79,37 @@ def read_mart(spark: SparkSession, source_dir: str, tables=None) -> Mart:
     return Mart(**{n: read_table(spark, source_dir, n) for n in names})
 
 
-def read_mart_csv(spark: SparkSession, source_dir: str, tables=None, prefix: str = "") -> Mart:
-    """Read headed CSV load files `<prefix><table>.csv`.
+def parse_text(text: Column, dtype: T.DataType) -> Column:
+    """A CSV field as its declared type; null if it is empty or does not fit.
 
-    Everything is read as text and cast through the declared schema. Integers written as
-    `720.0` (a float export of a nullable integer) pass through decimal first, and booleans
-    accept 0/1 as well as true/false. An empty field is null.
+    Whole numbers may end in `.0`, as exports of nullable ones do, and booleans may be 0 or 1.
     """
-    names = list(tables) if tables is not None else list(TABLES)
+    if isinstance(dtype, T.StringType):
+        return F.nullif(text, F.lit(""))
+    if isinstance(dtype, T.IntegralType):
+        number = text.try_cast("decimal(38,6)")
+        return F.when(number == F.floor(number), number).try_cast(dtype)
+    if isinstance(dtype, T.BooleanType):
+        return F.when(text.isin("1", "1.0", "true"), True).when(text.isin("0", "0.0", "false"), False)
+    if isinstance(dtype, T.DecimalType):  # digits beyond the scale would be rounded away, so such a value does not fit
+        exact = text.try_cast(T.DecimalType(38, 10))
+        return F.when(exact == exact.try_cast(dtype), exact).try_cast(dtype)
+    return text.try_cast(dtype)
+
+
+def read_csv_text(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A headed CSV load file, or folder of them, with every field as the text that stands there."""
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", "").csv(
+        os.path.join(source_dir, f"{name}.csv"))
+
+
+def read_mart_csv(spark: SparkSession, source_dir: str, tables=None) -> Mart:
+    """Read `<source_dir>/<table>.csv` under the declared types; absent columns are null."""
     out = {}
-    for n in names:
-        spec = TABLES[n]
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("emptyValue", None)
-            .csv(os.path.join(source_dir, f"{prefix}{n}.csv"))
-        )
-        cols = []
-        present = set(raw.columns)
-        for c in spec.columns:
-            if c.name not in present:
-                cols.append(F.lit(None).cast(c.dtype).alias(c.name))
-                continue
-            v = F.trim(F.col(c.name)) if c.dtype.typeName() != "string" else F.col(c.name)
-            t = c.dtype.typeName()
-            if t in ("short", "integer", "long"):
-                v = v.try_cast("decimal(38,6)").try_cast(c.dtype)
-            elif t == "boolean":
-                low = F.lower(v)
-                v = (
-                    F.when(low.isin("1", "true", "1.0"), F.lit(True))
-                    .when(low.isin("0", "false", "0.0"), F.lit(False))
-                )
-            else:
-                v = v.try_cast(c.dtype)
-            cols.append(v.alias(c.name))
-        out[n] = raw.select(*cols)
+    for name in tables if tables is not None else TABLES:
+        text = read_csv_text(spark, source_dir, name)
+        out[name] = text.select(*[(parse_text(F.col(c.name), c.dtype) if c.name in text.columns else F.lit(None).cast(c.dtype)).alias(c.name)
+                                  for c in TABLES[name].columns])
     return Mart(**out)
 
 

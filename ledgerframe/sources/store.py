@@ -26,13 +26,15 @@ def _fs(spark: SparkSession, path: str):
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs: the cluster's checkpoint folder when set, else the
-    session's warehouse folder."""
+    session's warehouse folder on a single machine."""
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         try:
             d = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             d = None
+    if not d and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     if not d:
         d = spark.conf.get("spark.sql.warehouse.dir")
     return d.rstrip("/")

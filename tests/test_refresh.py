@@ -1,10 +1,13 @@
 """Loading, cleaning, validation and the daily refresh on small copies of the mart."""
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerframe.operators import cleaning, measures
 from ledgerframe.plans import daily, jobs, refresh
-from ledgerframe.sources.mart import read_mart
+from ledgerframe.sources.mart import parse_text, read_mart
 from ledgerframe.sources.schemas import TABLE_ORDER
 from ledgerframe.sources.store import VersionedStore
 
@@ -118,3 +121,13 @@ def test_filling_nulls_moves_no_row(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Join" not in plan.split("scalar-subquery")[0]
+
+
+def test_csv_fields_that_do_not_fit_become_null(spark):
+    fields = [("720.0", "smallint", 720), ("720.5", "smallint", None), ("99999", "smallint", None), ("n/a", "smallint", None),
+              ("0", "boolean", False), ("yes", "boolean", None), ("NA", "string", "NA"), (" é ", "string", " é "), ("", "string", None),
+              ("2025-02-30", "date", None), ("12.34", "decimal(18,2)", Decimal("12.34")), ("12.345", "decimal(18,2)", None)]
+    for text, kind, value in fields:
+        dtype = spark.range(0).selectExpr(f"cast(null as {kind}) as c").schema["c"].dataType
+        rows = spark.createDataFrame([(text,)], "t string").select(parse_text(F.col("t"), dtype)).collect()
+        assert rows[0][0] == value, (text, kind)
