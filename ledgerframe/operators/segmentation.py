@@ -68,14 +68,8 @@ def _sqdist(centre: list[float]) -> Column:
 
 def assign(points: DataFrame, centres: list[list[float]], name: str = "cluster") -> DataFrame:
     """Nearest centre by squared Euclidean distance (lowest index on ties), as a projection."""
-    dists = [_sqdist(c) for c in centres]
-    best = F.lit(0)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        better = dists[j] < best_d
-        best = F.when(better, F.lit(j)).otherwise(best)
-        best_d = F.when(better, dists[j]).otherwise(best_d)
-    return points.withColumn(name, best.cast("int"))
+    dists = F.array(*[_sqdist(c) for c in centres])
+    return points.withColumn(name, (F.array_position(dists, F.array_min(dists)) - 1).cast("int"))
 
 
 def _centres_of(assigned: DataFrame, k: int, previous: list[list[float]]) -> list[list[float]]:
@@ -129,11 +123,7 @@ def fit_kmeans(points: DataFrame, k: int, restarts: int, seed: int = 42, max_ite
 
 
 def _assigned_sqdist(centres: list[list[float]]) -> Column:
-    expr = None
-    for j, c in enumerate(centres):
-        term = F.when(F.col("cluster") == j, _sqdist(c))
-        expr = term if expr is None else F.coalesce(expr, term)
-    return expr
+    return F.array(*[_sqdist(c) for c in centres])[F.col("cluster")]
 
 
 def renumber_by_score(assigned: DataFrame, customers: DataFrame) -> DataFrame:
