@@ -277,3 +277,14 @@ SELECT count(*) AS active_loans, count(*) FILTER (WHERE is_npl) AS npl_loans,
        100.0 * count(*) FILTER (WHERE is_npl) / NULLIF(count(*), 0) AS npl_pct_by_count
 FROM c_loans WHERE loan_status <> 'Paid Off'
 """
+
+DELINQUENCY_HEATMAP_SQL = clean_views("loans", "customers") + """
+, r AS (SELECT l.loan_type, c.risk_tier, 100.0 * count(*) FILTER (WHERE l.days_past_due >= 30) / count(*) AS rate
+        FROM c_loans l JOIN c_customers c USING (customer_id) WHERE l.loan_status <> 'Paid Off' GROUP BY 1, 2)
+SELECT loan_type, coalesce(max(rate) FILTER (WHERE risk_tier = 1), 0) AS tier_1,
+       coalesce(max(rate) FILTER (WHERE risk_tier = 2), 0) AS tier_2,
+       coalesce(max(rate) FILTER (WHERE risk_tier = 3), 0) AS tier_3,
+       coalesce(max(rate) FILTER (WHERE risk_tier = 4), 0) AS tier_4,
+       coalesce(max(rate) FILTER (WHERE risk_tier = 5), 0) AS tier_5
+FROM r GROUP BY 1
+"""
