@@ -9,10 +9,10 @@ place by rank: the r-th piece of a length takes the r-th slot that the patterns
 
 from __future__ import annotations
 
-import zlib
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from ledgerframe.llm.storage import stored
 from ledgerframe.llm.text import map_texts
 
 #: Pieces of one length that are ranked together in one task.
-RANKED_TOGETHER = 50_000
+RANKED_TOGETHER = 10_000
 
 #: How the byte-level tokenizer splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,19 +39,20 @@ def encoding(rank_file: str, special: str):
 
 
 def token_pieces(docs: DataFrame, rank_file: str, size: int = 1024, end_id: int = 0, special: str = "<|endoftext|>",
-                 with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of at most `size` tokens of each text, each text followed by `end_id`.
 
-    Columns: the id, `start` (tokens of its text before the piece), `length`, `ids_crc32` (of the
-    ids as little-endian unsigned 32-bit integers), `doc_tokens`, and with `with_ids` the ids
-    themselves in that form. Null and empty texts give one piece that holds `end_id`.
+    Columns: the id, `start` (tokens of its text before the piece), `length`, `doc_tokens` and
+    `coded_ids`, which `decoded` turns into token ids; they are compressed, as pieces are stored and
+    exchanged. Null and empty texts give one piece that holds `end_id`.
     """
     def make():
         encode = encoding(rank_file, special).encode_to_numpy
         end = np.array([end_id], dtype="<u4").tobytes()
+        compress = pa.Codec("zstd").compress
 
         def apply(texts):
-            rows = {name: [] for name in ("_row", "start", "length", "ids_crc32", "doc_tokens", "ids")}
+            rows = {name: [] for name in ("_row", "start", "length", "doc_tokens", "coded_ids")}
             for row, text in enumerate(texts):
                 ids = encode(text.decode("utf-8", "replace"), allowed_special={special}).astype("<u4").tobytes() + end
                 for start in range(0, len(ids), 4 * size):
@@ -59,15 +60,22 @@ def token_pieces(docs: DataFrame, rank_file: str, size: int = 1024, end_id: int
                     rows["_row"].append(row)
                     rows["start"].append(start // 4)
                     rows["length"].append(len(piece) // 4)
-                    rows["ids_crc32"].append(zlib.crc32(piece))
                     rows["doc_tokens"].append(len(ids) // 4)
-                    if with_ids:
-                        rows["ids"].append(piece)
+                    rows["coded_ids"].append(compress(piece, asbytes=True))
             return rows
         return apply
 
-    columns = "start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
-    return map_texts(docs, make, columns, id_col, text_col)
+    return map_texts(docs, make, "start long, length long, doc_tokens long, coded_ids binary", id_col, text_col)
+
+
+def decoded(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Pieces with their token ids, `ids`, as little-endian unsigned 32-bit integers in place of `coded_ids`."""
+    def make():
+        decompress = pa.Codec("zstd").decompress
+        return lambda coded, lengths: {"ids": [decompress(c, 4 * n, asbytes=True) for c, n in zip(coded, lengths)]}
+
+    others = [c for c in pieces.columns if c not in (id_col, "coded_ids")]
+    return map_texts(pieces, make, "ids binary", id_col, "coded_ids", keep=others, beside="length")
 
 
 def packing_patterns(histogram: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
@@ -143,7 +151,9 @@ def pack_documents(docs: DataFrame, rank_file: str, size: int = 1024, id_col: st
                    text_col: str = "text") -> DataFrame:
     """Tokenise documents and pack all their tokens into sequences of at most `size` tokens.
 
-    One row per piece: the columns of `token_pieces`, `sequence_id` and `offset`. Null and empty
-    texts give one token; repeated rows are packed once for each row; other columns are ignored.
+    One row per piece: its id, `start`, `length`, `doc_tokens`, `sequence_id`, `offset` and `ids`, the
+    token ids as little-endian unsigned 32-bit integers. The ids of a sequence's pieces, joined in the
+    order of `offset`, are the sequence. Null and empty texts give one token; repeated rows are packed
+    once for each row; other columns are ignored.
     """
-    return pack(stored(token_pieces(docs, rank_file, size, id_col=id_col, text_col=text_col)), size)
+    return decoded(pack(stored(token_pieces(docs, rank_file, size, id_col=id_col, text_col=text_col)), size), id_col)

@@ -35,8 +35,9 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens packed into training sequences of 1,024 tokens."""
-    return pack_documents(documents(spark, folder), tokenizer("byte_bpe_50k.tiktoken"))
+    """Where every document's tokens stand in training sequences of 1,024 tokens, with a digest of each piece."""
+    packed = pack_documents(documents(spark, folder), tokenizer("byte_bpe_50k.tiktoken"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,3 +83,4 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001, scratch):
             assert docs.dtypes == columns and before // 2 < docs.count() <= before
             before = docs.count()
     assert docs.select("doc_id").distinct().count() == before
+    assert docs.where("length > 0 and octet_length(ids) = 4 * length").count() == docs.count()

@@ -2,7 +2,6 @@
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -60,7 +59,7 @@ def test_every_token_is_packed_once_without_gaps(documents, library, tokenizers_
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         at = 0
         for r in sorted(pieces[i], key=lambda r: r.start):
-            assert (r.start, r.doc_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(packed(ids[at:at + r.length])))
+            assert (r.start, r.doc_tokens, bytes(r.ids)) == (at, len(ids), packed(ids[at:at + r.length]))
             at += r.length
         assert at == len(ids)
     for members in sequences.values():
