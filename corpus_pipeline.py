@@ -18,13 +18,20 @@ from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.quality_rules import quality_rules
 from ledgerframe.llm.queries import tokenizer
 from ledgerframe.llm.repeated_passages import remove_repeated_passages
-from ledgerframe.llm.storage import shared_folder
+from ledgerframe.llm.storage import shared_folder, stored
 
 
-def only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id has a verdict that keeps them."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a `row_key` of each row's own, as ids may repeat or be null.
+
+    They are stored, so that every pass over them sees the same keys.
+    """
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
+def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered documents whose `row_key` is in `kept`, without it."""
+    return rows.join(kept, "row_key", "left_semi").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +43,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return only(docs, quality_rules(docs, tokenizer("piece_bpe_32k.model")))
+    rows = numbered(docs)
+    return only(rows, quality_rules(rows, tokenizer("piece_bpe_32k.model"), id_col="row_key").where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, similarity of 0.8 or more."""
-    return only(docs, near_duplicates(docs))
+    """Keep one row of each group of near copies, that of the least id: five-word shingles, similarity of 0.8 or more."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, id_col="row_key").select("row_key", "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(least.alias("least"))
+    return only(rows, kept.select("least.row_key"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

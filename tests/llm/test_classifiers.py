@@ -73,6 +73,16 @@ def test_licence_phrases_and_texts(documents):
     assert got[3].labels == "mit" and got[3].spans[0].first_word == 4 and got[4].labels == "apache" and got[5].labels == ""
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark, documents):
+    rng = random.Random(10)
+    a, b, c = (" ".join(rng.choice(WORDS) + str(rng.randrange(50)) for _ in range(60)) for _ in range(3))  # made-up texts
+    rows = [(1, a), (1, a), (2, a), (1, b), (None, b), (None, c), (None, c), (None, "too short"), (None, None), (None, None)]
+    good = corpus_pipeline.drop_poor(spark, documents(rows), "")
+    assert sorted((r.doc_id or 0, r.text) for r in good.collect()) == sorted((i or 0, t) for i, t in rows[:7])
+    single = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in single) == sorted([(1, a), (1, b), (0, c), (0, "too short"), (0, ""), (0, "")])
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001, scratch):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns, before = docs.dtypes, docs.count()
