@@ -27,22 +27,25 @@ class SuffixAutomaton:
 
     def __init__(self, texts: list[list[int]]):
         self.next: list[dict[int, int]] = [{}]
-        self.link, self.length, self.ends = [-1], [0], [{}]
+        self.link, self.length, ends = [-1], [0], {}
         for number, words in enumerate(texts):
             state = 0
             for position, word in enumerate(words):
                 state = self._extend(state, word)
-                self.ends[state].setdefault(number, position)
+                ends.setdefault(state, set()).add((number, position + 1))
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
-            for number, position in self.ends[state].items():
-                self.ends[self.link[state]].setdefault(number, position)
+            ends.setdefault(self.link[state], set()).update(ends[state])
+        #: For each state, where its runs end in each licence text, in order.
+        self.ends: list[dict[int, list[int]]] = [{} for _ in self.next]
+        for state, places in ends.items():
+            for number, position in sorted(places):
+                self.ends[state].setdefault(number, []).append(position)
 
     def _copy(self, of: int, after: int) -> int:
         """A state for the shorter runs of `of`, which `after` leads to."""
         self.next.append(dict(self.next[of]))
         self.link.append(self.link[of])
         self.length.append(self.length[after] + 1)
-        self.ends.append({})
         self.link[of] = len(self.next) - 1
         return self.link[of]
 
@@ -62,7 +65,6 @@ class SuffixAutomaton:
         self.next.append({})
         self.link.append(0)
         self.length.append(self.length[last] + 1)
-        self.ends.append({})
         new, state = len(self.next) - 1, last
         while state >= 0 and word not in self.next[state]:
             self.next[state][word] = new
@@ -137,7 +139,7 @@ class LicenceScanner:
         """Words, phrase places with their first and last start, phrase labels, all labels, score, and spans."""
         hashes = word_hashes(raw, ALPHANUMERIC)
         places: list[tuple[int, int]] = []
-        matches: dict[int, list[tuple[int, int, int]]] = {}
+        matches: dict[int, list[tuple[int, int, list[int]]]] = {}
         if len(hashes) > 1:
             ids = np.searchsorted(self.vocabulary, hashes)
             ids[self.vocabulary[np.minimum(ids, len(self.vocabulary) - 1)] != hashes] = len(self.vocabulary)
@@ -158,25 +160,31 @@ class LicenceScanner:
                 places.append((at + i + 1 - self.sizes[number], number))
             grows = i + 1 < len(steps) and steps[i + 1][1] == length + 1
             if length >= LEAST_MATCH and not grows:
-                for number, position in self.automaton.ends[state].items():
+                for number, positions in self.automaton.ends[state].items():
                     if number not in self.exact:
-                        matches.setdefault(number, []).append((at + i + 1 - length, at + i + 1, position + 1))
+                        matches.setdefault(number, []).append((at + i + 1 - length, at + i + 1, positions))
 
-    def _chains(self, number: int, found: list[tuple[int, int, int]]):
-        """Spans (label, first word, end, covered share) of one licence text, from matches in document order."""
+    def _chains(self, number: int, found: list[tuple[int, int, list[int]]]):
+        """Spans (label, first word, end, covered share) of one licence text, from matches in document order.
+
+        A match may stand at several places of the licence text. For each of them `reached` holds the
+        most words that the chain covers if its last match stands there.
+        """
         def closed():
-            share = min(1.0, covered / self.sizes[number])
+            share = min(1.0, max(reached.values(), default=0) / self.sizes[number])
             if share >= COVERED:
                 yield self.labels[number], first, last, share
 
-        first = last = reached = covered = 0
-        for start, end, position in found:
-            if covered and start - last <= GAP and position > reached:
-                covered += min(end - max(start, last), position - reached)
-            else:
+        first = last = 0
+        reached: dict[int, int] = {}
+        for start, end, positions in found:
+            new = end - max(start, last)
+            onward = {p: max(covered + min(new, p - before) for before, covered in reached.items() if before < p)
+                      for p in positions if start - last <= GAP and p > min(reached, default=p)}
+            if not onward:
                 yield from closed()
-                first, covered = start, end - start
-            last, reached = end, position
+                first, onward = start, dict.fromkeys(positions, end - start)
+            last, reached = end, onward
         yield from closed()
 
 

@@ -73,6 +73,14 @@ def test_licence_phrases_and_texts(documents):
     assert got[3].labels == "mit" and got[3].spans[0].first_word == 4 and got[4].labels == "apache" and got[5].labels == ""
 
 
+def test_edited_licence_with_a_wording_that_stands_in_it_twice(documents):
+    notice = TEMPLATES["bsd"][1].replace("retain", "keep")
+    for number, item in enumerate(("Redistributions of source", "Redistributions in binary"), 1):
+        notice = notice.replace(item, f"{number}. {item}")
+    row = scan_licences(documents([(1, notice)])).first()
+    assert row.labels == "bsd" and row.score == pytest.approx(67 / 68)
+
+
 def test_rows_that_share_an_id_are_judged_one_by_one(spark, documents):
     rng = random.Random(10)
     a, b, c = (" ".join(rng.choice(WORDS) + str(rng.randrange(50)) for _ in range(60)) for _ in range(3))  # made-up texts
