@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from ledgerframe.llm import quality_classifier, toxicity
 from ledgerframe.llm.bpe import encode_and_decode
 from ledgerframe.llm.embedding_dedup import near_duplicate_embeddings
+from ledgerframe.llm.filter_audit import audit_filters
 from ledgerframe.llm.licence_scan import scan_licences
 from ledgerframe.llm.minhash_dedup import near_duplicates
 from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.quality_rules import quality_rules
 from ledgerframe.llm.repeated_passages import remove_repeated_passages
+from ledgerframe.llm.storage import shared_folder
 from ledgerframe.llm.token_counts import count_tokens
+from ledgerframe.llm.token_files import read_token_files, write_token_files
 
 
 def tokenizer(name: str) -> str:
@@ -91,3 +95,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(documents(spark, folder)).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids stand in binary files of the whole corpus, with a digest read back from them."""
+    files = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    write_token_files(documents(spark, folder), tokenizer("word_bpe_49k.json"), files, end_id=1)
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every language, at every step of every order of the filters."""
+    return audit_filters(spark, f"{folder}/documents.parquet", spark.read.parquet(f"{folder}/labels.parquet"))

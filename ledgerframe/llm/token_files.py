@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerframe.llm.text import in_parts
 
@@ -48,8 +49,8 @@ class WordEncoder:
         a, b, mark, both = self.ids_of(["a", "b", _MARK, f" a \n{_MARK}\tb "])
         self.by_word, self.mark = len(mark) == 1 and both == a + mark + b, mark[0]
         self.lower = self.ids_of(["A"]) == self.ids_of(["a"])
-        special = "".join(t.content for t in self.library.get_added_tokens_decoder().values())
-        self.ends = "".join(c for c in ",.;:!?" if c not in special)
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.ends = "".join(c for c in ",.;:!?" if c not in "".join(self.special))
         self.words: dict[str, bytes] = {}
 
     def ids_of(self, texts: list[str]) -> list[list[int]]:
@@ -63,7 +64,8 @@ class WordEncoder:
         stem = word.rstrip(self.ends)
         if not stem or not stem[-1].isalnum():
             return word, ""
-        return stem.lower() if self.lower and stem.isascii() else stem, word[len(stem):]
+        lower = stem.lower() if self.lower and stem.isascii() else stem
+        return stem if any(s in lower for s in self.special) else lower, word[len(stem):]
 
     def learn(self, new: list[str]) -> None:
         """Add the ids of words, many words to a call of the library."""
@@ -144,8 +146,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     files, path = files_at(folder)
     files.create_dir(path)
-    ordered = docs.select(docs[text_col].cast("binary").alias("text"), docs[id_col].cast("long").alias("id")).repartitionByRange(
-        "id").sortWithinPartitions("id", "text")
+    rows = docs.select(docs[text_col].cast("binary").alias("text"), docs[id_col].cast("long").alias("id"))
+    rows = rows.withColumn("tie", F.xxhash64("text"))  # spreads documents of one id, or of none, over partitions
+    ordered = rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie", "text")
     parts = sorted(ordered.mapInArrow(write, "number long, name string, documents long, tokens long").collect())  # a row per task
     bases = [0, *accumulate(p.tokens for p in parts)]
     index = {"dtype": encoder(tokenizer_file).dtype.str, "parts": [
