@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.llm import toxicity
@@ -18,49 +19,62 @@ from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.quality_rules import quality_rules
 from ledgerframe.llm.queries import tokenizer
 from ledgerframe.llm.repeated_passages import remove_repeated_passages
-from ledgerframe.llm.storage import shared_folder, stored
+from ledgerframe.llm.storage import shared_folder, small_side, stored
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a `row_key` of each row's own, as ids may repeat or be null.
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of each row's own, as ids may repeat or be null, and that column's name.
 
-    They are stored, so that every pass over them sees the same keys.
+    Rows of files are numbered by file and place, so every pass over them sees the same keys. Documents
+    that come from elsewhere are stored first.
     """
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    key = max(docs.columns, key=len) + "_row"  # no column has this name
+    try:
+        place = docs.metadataColumn("_metadata")
+        found = docs.select("*", place["file_path"].alias(f"{key}_file"), place["row_index"].alias(key))
+    except AnalysisException:
+        return stored(docs.withColumn(key, F.monotonically_increasing_id())), key
+    files = found.select(f"{key}_file").distinct()
+    numbers = small_side(files.withColumn(f"{key}_number", F.row_number().over(Window.orderBy(f"{key}_file"))))
+    return found.join(numbers, f"{key}_file").withColumn(key, F.col(f"{key}_number") * F.lit(2**40) + F.col(key)).select(*docs.columns, key), key
 
 
-def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The numbered documents whose `row_key` is in `kept`, without it."""
-    return rows.join(kept, "row_key", "left_semi").drop("row_key")
+def set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with all columns but id and text under names that no operator uses, and their own names."""
+    names = {f"_{i}": c for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.withColumnsRenamed({c: n for n, c in names.items()}), names
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model of the labelled ones scores as toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    others = tuple(c for c in docs.columns if c != "doc_id")
-    return toxicity.score(docs, model, keep=others).where("score < 0.3").select(docs.columns)
+    plain, names = set_aside(docs)
+    kept = toxicity.score(plain, model, keep=("text", *names)).where("score < 0.3").drop("score")
+    return kept.withColumnsRenamed(names).select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    rows = numbered(docs)
-    return only(rows, quality_rules(rows, tokenizer("piece_bpe_32k.model"), id_col="row_key").where("kept"))
+    rows, key = numbered(docs)
+    kept = quality_rules(rows, tokenizer("piece_bpe_32k.model"), id_col=key).where("kept").select(key)
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that of the least id: five-word shingles, similarity of 0.8 or more."""
-    rows = numbered(docs)
-    groups = near_duplicates(rows, id_col="row_key").select("row_key", "component_id")
-    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(least.alias("least"))
-    return only(rows, kept.select("least.row_key"))
+    rows, key = numbered(docs)
+    groups = near_duplicates(rows, id_col=key).select(key, F.col("component_id").alias("_group"))
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = rows.select(key, "doc_id").join(groups, key).groupBy("_group").agg(least.alias("_least"))
+    return rows.join(kept.select(F.col("_least")[key].alias(key)), key, "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur in several places from the texts; a text of nothing else becomes empty."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    rest = remove_repeated_passages(docs, keep=others, as_text=True).withColumnRenamed("remaining", "text")
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    plain, names = set_aside(docs)
+    rest = remove_repeated_passages(plain, keep=tuple(names), as_text=True).select("doc_id", F.col("remaining").alias("text"), *names)
+    return rest.withColumnsRenamed(names).withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

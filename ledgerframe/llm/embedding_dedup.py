@@ -58,7 +58,7 @@ def nearest_lattice_point(x: np.ndarray) -> np.ndarray:
 
 
 def cells(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each unit vector its cells, PROBES for each table, its own cell first; labels have separate cells."""
+    """For each unit vector its cells, PROBES for each table, its own cell first; labels and lengths have separate cells."""
     out = np.empty((len(vectors), TABLES * PROBES), dtype=np.int64)
     moves = lattice_neighbours()
     for table in range(TABLES):
@@ -68,29 +68,29 @@ def cells(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
         best = np.argsort(-((x - own) @ moves.T), axis=1, kind="stable")[:, :PROBES - 1]
         for probe in range(PROBES):
             point = own if probe == 0 else own + moves[best[:, probe - 1]]
-            h = mix(labels.astype(np.uint64) * np.uint64(TABLES) + np.uint64(table))
+            h = mix(mix(labels.astype(np.uint64) * np.uint64(TABLES) + np.uint64(table)) + np.uint64(vectors.shape[1]))
             for axis in range(8):
                 h = mix(h + (2 * point[:, axis]).astype(np.int64).astype(np.uint64))
             out[:, table * PROBES + probe] = h.astype(np.int64)
     return out
 
 
-def place(vectors: DataFrame, dimensions: int) -> DataFrame:
+def place(vectors: DataFrame) -> DataFrame:
     """Unit vectors with their cells; vectors that cannot link are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, v, label) for i, v, label in zip(*(c.to_pylist() for c in batch.columns))
-                    if v is not None and label is not None and len(v) == dimensions and None not in v]
-            x = np.array([v for _, v, _ in rows], dtype=np.float64).reshape(-1, dimensions)
-            top = np.abs(x).max(axis=1, initial=0)
-            good = np.isfinite(top) & (top > 0)
-            x = x[good] / top[good, None]
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            ids = np.array([i for i, _, _ in rows], dtype=np.int64)[good]
-            labels = np.array([label for _, _, label in rows], dtype=np.int64)[good]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array([v.tobytes() for v in x], type=pa.binary()), pa.array(list(cells(x, labels)), type=pa.list_(pa.int64()))],
-                names=["id", "vector", "cells"])
+            rows = [(i, v, label) for i, v, label in zip(*(c.to_pylist() for c in batch.columns)) if v and label is not None and None not in v]
+            for size in {len(v) for _, v, _ in rows}:
+                ids, same, labels = zip(*(r for r in rows if len(r[1]) == size))
+                x = np.array(same, dtype=np.float64)
+                top = np.abs(x).max(axis=1)
+                good = np.isfinite(top) & (top > 0)
+                x = x[good] / top[good, None]
+                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                places = cells(x, np.array(labels, dtype=np.int64)[good])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.array(ids, dtype=np.int64)[good]), pa.array([v.tobytes() for v in x], type=pa.binary()),
+                     pa.array(list(places), type=pa.list_(pa.int64()))], names=["id", "vector", "cells"])
 
     return vectors.mapInArrow(run, "id long, vector binary, cells array<long>")
 
@@ -128,14 +128,14 @@ def meetings(cell: int, ids: np.ndarray, x: np.ndarray, places: np.ndarray, live
     return ids[linked], links[linked], root[linked]
 
 
-def compare(blocks: DataFrame, dimensions: int, least: float) -> DataFrame:
+def compare(blocks: DataFrame, least: float) -> DataFrame:
     """Run `meetings` on each group of rows with equal cell and block numbers; rows come sorted by them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups(batches, 3):
             lives, visits = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("lives", "visits"))
             if len(lives) < 2 or not lives.any() or not visits.any():
                 continue
-            x = np.frombuffer(b"".join(rows.column("vector").to_pylist()), dtype=np.float64).reshape(-1, dimensions)
+            x = np.frombuffer(b"".join(rows.column("vector").to_pylist()), dtype=np.float64).reshape(len(lives), -1)
             places = rows.column("cells").flatten().to_numpy().reshape(len(x), -1)
             found = meetings(rows.column(0)[0].as_py(), rows.column("id").to_numpy(), x, places, lives, visits, least)
             if len(found[0]):
@@ -144,19 +144,19 @@ def compare(blocks: DataFrame, dimensions: int, least: float) -> DataFrame:
     return blocks.mapInArrow(run, "id long, links long, root long")
 
 
-def near_duplicate_embeddings(vectors: DataFrame, cosine: float = 0.93, dimensions: int = 64, id_col: str = "vec_id",
+def near_duplicate_embeddings(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id",
                               vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Links, component and survivor of vectors with equal labels and a cosine of at least `cosine`.
 
     One row per id: `n_links`, `component_id` (the smallest id that links reach, itself included) and
-    `kept`. Vectors that are null, zero, of another length or hold null or non-finite numbers, and those
-    without a label, link with nothing. Rows that repeat an id count once, with the smallest label and
+    `kept`. Vectors that are null, zero or hold null or non-finite numbers, and those without a label, link
+    with nothing; vectors of different lengths don't link. Rows that repeat an id count once, with the smallest label and
     vector; rows without an id are left out; other columns are ignored. A crowded cell is split into
     blocks that are compared two by two, in separate tasks.
     """
     unique = vectors.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("id")).agg(
         F.min(F.struct(F.col(label_col).cast("long").alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))).alias("row"))
-    placed = stored(place(unique.select("id", "row.vector", "row.label"), dimensions))
+    placed = stored(place(unique.select("id", "row.vector", "row.label")))
     visits = placed.select("id", F.posexplode("cells").alias("slot", "cell")).groupBy("id", "cell").agg(
         F.max(F.col("slot") % PROBES == 0).alias("lives"))
     crowds = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.count_if("lives").alias("residents")).where(
@@ -174,7 +174,7 @@ def near_duplicate_embeddings(vectors: DataFrame, cosine: float = 0.93, dimensio
         F.max("visits").alias("visits"), F.max("lives").alias("lives"))
     keys = ["cell", "row", "column"]
     blocks = members.join(placed, "id").select(*keys, "id", "vector", "cells", "visits", "lives")
-    found = stored(compare(in_one_task(blocks, *keys), dimensions, cosine))
+    found = stored(compare(in_one_task(blocks, *keys), cosine))
     reached = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     return unique.select("id").join(counts, "id", "left").join(reached, F.col("id") == F.col("node"), "left").select(

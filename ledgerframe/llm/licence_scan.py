@@ -156,8 +156,7 @@ class LicenceScanner:
     def _match(self, words: list[int], at: int, places: list, matches: dict) -> None:
         steps = list(self.automaton.stream(words))
         for i, (state, length) in enumerate(steps):
-            for number in self.phrases[state]:
-                places.append((at + i + 1 - self.sizes[number], number))
+            places += [(at + i + 1 - self.sizes[number], number) for number in self.phrases[state] if length >= self.sizes[number]]
             grows = i + 1 < len(steps) and steps[i + 1][1] == length + 1
             if length >= LEAST_MATCH and not grows:
                 for number, positions in self.automaton.ends[state].items():

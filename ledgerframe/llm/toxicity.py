@@ -51,7 +51,7 @@ class FactorizationMachine:
 
 
 def choose_terms(present: list[np.ndarray], labels: np.ndarray, count: int, least: float = 5.0) -> np.ndarray:
-    """Up to `count` terms whose share of documents differs most between the two labels.
+    """Up to `count` terms whose share of documents differs most between the two labels, and terms that matter in pairs.
 
     The difference is counted in standard errors and must reach `least`, which keeps chance out.
     """
@@ -63,7 +63,40 @@ def choose_terms(present: list[np.ndarray], labels: np.ndarray, count: int, leas
     error = np.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])) + 1e-3
     distance = np.abs(seen[1] / sizes[1] - seen[0] / sizes[0]) / error
     best = np.argsort(-distance, kind="stable")[:count]
-    return np.sort(best[distance[best] >= least])
+    alone = best[distance[best] >= least]
+    return np.sort(np.concatenate([alone, choose_pairs(present, labels, np.setdiff1d(np.flatnonzero(share), alone), share)]))
+
+
+def presence(present: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """A row of zeros and ones for each text: which of the chosen terms it has."""
+    x = np.zeros((len(present), len(chosen)), dtype=np.float32)
+    for row, ids in enumerate(present):
+        x[row, np.isin(chosen, ids, assume_unique=True)] = 1
+    return x
+
+
+def choose_pairs(present: list[np.ndarray], labels: np.ndarray, others: np.ndarray, share: np.ndarray, tried: int = 2048,
+                 count: int = 128, least: float = 8.0) -> np.ndarray:
+    """Up to `count` of the other terms that say something only together: they meet more often under one label.
+
+    Compared are the pairs of the `tried` terms that split the documents most evenly. The difference of
+    their covariances is counted in standard errors; `least` is higher than for single terms, as there
+    are far more pairs.
+    """
+    even = share[others] * (1 - share[others])
+    others = np.sort(others[np.argsort(-even, kind="stable")[:tried]])
+    spread = np.sqrt(share[others] * (1 - share[others])) + 1e-3
+    together = []
+    for label in (0, 1):
+        x = presence([ids for ids, kind in zip(present, labels) if kind == label], others)
+        x -= x.mean(axis=0)
+        together.append(x.T @ x / len(x))
+    sizes = np.bincount(labels, minlength=2)
+    distance = np.abs(together[1] - together[0]) / np.outer(spread, spread) / np.sqrt(1 / sizes[0] + 1 / sizes[1])
+    np.fill_diagonal(distance, 0)
+    strongest = distance.max(axis=1, initial=0)
+    best = np.argsort(-strongest, kind="stable")[:count]
+    return others[best[strongest[best] >= least]]
 
 
 def fit(present: list[np.ndarray], labels: np.ndarray, count: int = 1024, factors: int = 8, steps: int = 150,
@@ -73,9 +106,7 @@ def fit(present: list[np.ndarray], labels: np.ndarray, count: int = 1024, factor
         bias = 4.0 if len(labels) and labels[0] else -4.0
         return FactorizationMachine(bias, np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros((0, factors), np.float32))
     chosen = choose_terms(present, labels, count)
-    x = np.zeros((len(present), len(chosen)), dtype=np.float32)
-    for row, ids in enumerate(present):
-        x[row, np.isin(chosen, ids, assume_unique=True)] = 1
+    x = presence(present, chosen)
     y = labels.astype(np.float32)
     rng = np.random.default_rng(11)
     params = np.concatenate([np.zeros((len(chosen), 1)), rng.normal(0, 0.01, (len(chosen), factors))], axis=1).astype(np.float32)

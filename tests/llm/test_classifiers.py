@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerframe.llm import quality_classifier, toxicity
@@ -32,6 +33,22 @@ def test_toxicity_learns_that_two_harmless_words_harm_together(spark, documents)
     assert got[5000] == got[5001] and 0 <= got[5000] <= 1
 
 
+def test_toxicity_learns_from_words_that_say_nothing_alone(spark, documents):
+    """Made-up texts that are toxic if they have one of two words but not both; each word alone is as common among the others."""
+    rng = random.Random(11)
+    rows, labels = [], []
+    for i in range(2400):
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        words = [rng.choice(WORDS) for _ in range(20)] + ["zorbel"] * a + ["quimfa"] * b
+        rng.shuffle(words)
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(a != b)))
+    model = toxicity.train(documents(rows), spark.createDataFrame([r for r in labels if r[0] % 4], "doc_id long, toxic int"))
+    got = {r.doc_id: r.score for r in toxicity.score(documents(rows), model).collect()}
+    held_out = [(got[i] >= 0.5) == toxic for i, toxic in labels if i % 4 == 0]
+    assert sum(held_out) / len(held_out) > 0.97
+
+
 def test_quality_ranks_held_out_texts(spark, documents):
     rng = random.Random(8)
     rows, labels = [], []
@@ -61,6 +78,8 @@ def test_licence_phrases_and_texts(documents):
     edited = TEMPLATES["mit"][2].replace("hereby", "herewith")
     parts = "CC by, all rights reserved general public license. the GNU é released mit".split(" ")
     texts = [None, "", "cc by", f"start {edited} end", TEMPLATES["apache"][0], "a license", *(" ".join(rng.choice(parts) for _ in range(200)) for _ in range(20))]
+    wording = [" ".join(notice.split()[k:k + 6]) for notices in TEMPLATES.values() for notice in notices for k in range(0, len(notice.split()), 5)]
+    texts += ["without limitation the rights reserved", *(" ".join(rng.choice([*wording, *PHRASES.values(), "the rights", "all"]) for _ in range(80)) for _ in range(60))]
     got = {r.doc_id: r for r in scan_licences(documents(list(enumerate(texts)))).collect()}
     for i, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -91,6 +110,18 @@ def test_rows_that_share_an_id_are_judged_one_by_one(spark, documents):
     assert sorted((r.doc_id or 0, r.text or "") for r in single) == sorted([(1, a), (1, b), (0, c), (0, "too short"), (0, ""), (0, "")])
 
 
+def test_stages_pass_on_columns_of_any_name(spark, sf0001, scratch):
+    """From files and from rows made in memory, which stages number in different ways."""
+    names = ("score", "spans", "remaining", "n_bytes", "row_key", "kept", "component_id")
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("*", *[F.col("doc_id").alias(n) for n in names])
+    docs.repartition(3).write.parquet(f"{scratch}/documents")
+    for given in (spark.read.parquet(f"{scratch}/documents"), spark.createDataFrame(docs.toArrow())):
+        for _, stage in corpus_pipeline.STAGES[:4]:
+            got = stage(spark, given, sf0001)
+            assert got.dtypes == given.dtypes
+            assert got.count() == got.where(" and ".join(f"{n} = doc_id" for n in names)).count() > 0
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001, scratch):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns, before = docs.dtypes, docs.count()

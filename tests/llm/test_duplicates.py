@@ -105,13 +105,19 @@ def test_near_duplicate_embeddings(spark):
                 groups.join(a, b)
                 links[a] += 1
     table = spark.createDataFrame([*rows, rows[3]], "vec_id long, embedding array<double>, label int")
-    got = near_duplicate_embeddings(table, dimensions=16).collect()
+    got = near_duplicate_embeddings(table).collect()
     assert sorted(r.vec_id for r in got) == list(range(len(rows))) and sum(links.values()) > 50
     found = sum(r.n_links for r in got)
     assert 0.99 * sum(links.values()) <= found <= sum(links.values())
     assert all(r.n_links <= links[r.vec_id] and r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_vectors_link_within_their_length(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.1]), (3, [1.0, 2.0, 3.0, 0.0]), (4, [2.0, 4.0, 6.0, 0.0]), (5, []), (6, [])]
+    got = near_duplicate_embeddings(spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<float>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+
+
 def test_empty_tables(spark, documents):
     assert near_duplicates(documents([])).count() == 0
     assert remove_repeated_passages(documents([])).count() == 0
