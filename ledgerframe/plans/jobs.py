@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators import (analytics, cleaning, credit_risk, derive, forecast, kpis, masking, measures, monitoring, quality,
                                    reports, segmentation, stats)
-from ledgerframe.plans import refresh
+from ledgerframe.plans import incremental, refresh
 from ledgerframe.sources.mart import Mart, read_mart, write_report
+from ledgerframe.sources.parts import PartStore
 from ledgerframe.sources.store import VersionedStore, run_folder
 
 # Last day of the mart's reporting period; the default as-of date of every look-back.
@@ -567,6 +568,20 @@ def load_mart(spark: SparkSession, source_dir: str, store_root: str | None = Non
     return refresh.load_mart(spark, source_dir, root).counts
 
 
+def incremental_refresh(spark: SparkSession, source_dir: str, store_root: str | None = None,
+                        last_load: str = "2026-03-01 00:00:00", end_month: str = PERIOD_END[:7]) -> DataFrame:
+    """Apply the rows that arrived since the last load to the stored mart; rows arrived, added, repeated and stored.
+
+    A store without a mart first gets everything that arrived before.
+    """
+    store = PartStore(spark, store_root or f"{run_folder(spark, 'incremental_mart')}/{uuid.uuid4().hex}")
+    rows = raw(spark, source_dir, *incremental.KEYED)
+    late = F.coalesce(F.col("created_at") >= F.lit(last_load).cast("timestamp_ntz"), F.lit(False))
+    if not store.parts():
+        incremental.apply_arrivals(store, Mart(**{name: df.where(~late) for name, df in rows.items()}), HISTORY_START, end_month)
+    return incremental.apply_arrivals(store, Mart(**{name: df.where(late) for name, df in rows.items()}), HISTORY_START, end_month)
+
+
 def load_mart_csv(spark: SparkSession, source_dir: str, store_root: str | None = None,
                   loaded_at: str = PERIOD_END + " 00:00:00") -> DataFrame:
     """Load the mart from its CSV files; per column, how many fields were empty or did not fit."""
