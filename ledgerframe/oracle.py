@@ -7,9 +7,9 @@ the DataFrame code; the constants live beside each report in its module.
 
 from __future__ import annotations
 
-from ledgerframe.operators import analytics, derive, kpis, measures, monitoring, quality, reports
+from ledgerframe.operators import analytics, derive, history, kpis, measures, monitoring, quality, reports, summaries
 
-_MODULES = (kpis, analytics, reports, quality, measures, derive, monitoring)
+_MODULES = (kpis, analytics, reports, quality, measures, derive, monitoring, history, summaries)
 
 
 def _collect() -> dict[str, str]:

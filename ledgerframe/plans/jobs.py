@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import (analytics, cleaning, credit_risk, derive, forecast, kpis, masking, measures, monitoring, quality,
-                                   reports, segmentation, stats)
+from ledgerframe.operators import (analytics, cleaning, credit_risk, derive, forecast, history, kpis, masking, measures, monitoring,
+                                   quality, reports, segmentation, stats, summaries)
 from ledgerframe.plans import incremental, refresh
 from ledgerframe.sources.mart import Mart, read_mart, write_report
 from ledgerframe.sources.parts import PartStore
@@ -461,6 +461,11 @@ def deposit_forecast_by_region(spark: SparkSession, source_dir: str) -> DataFram
     return forecast.deposit_forecast_by_region(m.bank_transactions, m.customers)
 
 
+def seasonal_deposit_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = cleaned(spark, source_dir, "bank_transactions", "customers")
+    return forecast.seasonal_deposit_forecast(m.bank_transactions, m.customers)
+
+
 def correlation_matrix(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     df = stats.correlation_matrix(cleaned(spark, source_dir, "customers").customers)
     return _csv_report(spark, df, "correlation_matrix", out_dir)
@@ -560,6 +565,42 @@ def kpi_slice(spark: SparkSession, source_dir: str, measure_names=None, by=("cus
     return measures.evaluate(m, list(measure_names or CUSTOMER_REACHABLE), list(by), f)
 
 
+# ---- stored summaries and versions -----------------------------------------------------------
+
+def _stored(spark: SparkSession, name: str, store_root: str | None, **tables: DataFrame) -> list[DataFrame]:
+    """Store tables as a new version under a root, and read them back."""
+    store = VersionedStore(spark, store_root or run_folder(spark, name))
+    version = refresh.write_tables(store, tables)
+    return [store.read(table, version) for table in tables]
+
+
+def measure_rollups(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the monthly measures rolled up over period, region and segment; `summaries.rollup_slice` answers from them."""
+    m = deduped(spark, source_dir, "bank_transactions", "customers", "risk_fraud_flags")
+    return _stored(spark, "measure_rollups", store_root, rollups=summaries.measure_rollups(m.bank_transactions, m.risk_fraud_flags, m.customers))[0]
+
+
+def customer_retention(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store a summary of active customers per month and region, and compare every two months."""
+    m = cleaned(spark, source_dir, "bank_transactions", "customers")
+    return summaries.customer_retention(*_stored(
+        spark, "active_customers", store_root, active_customers=summaries.active_customer_summaries(m.bank_transactions, m.customers)))
+
+
+def income_quantiles_by_slice(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store income summaries of the finest groups, and merge them for every combination of slicers."""
+    c = cleaned(spark, source_dir, "customers").customers
+    return summaries.income_quantiles_by_slice(*_stored(spark, "incomes", store_root, incomes=summaries.income_summaries(c)))
+
+
+def loan_book_history(spark: SparkSession, source_dir: str, store_root: str | None = None, end_month: str = PERIOD_END[:7]) -> DataFrame:
+    """Store all versions of loans and customers with their periods; the loan book at each month end."""
+    m = raw(spark, source_dir, "loans", "customers")
+    loans, customers = _stored(spark, "versions", store_root, loan_versions=history.versions(m.loans, "loan_id"),
+                               customer_versions=history.versions(m.customers, "customer_id"))
+    return history.loan_book_history(loans, customers, HISTORY_START, end_month)
+
+
 # ---- end-to-end jobs ----------------------------------------------------------------------
 
 def load_mart(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
