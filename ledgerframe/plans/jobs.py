@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import (analytics, cleaning, credit_risk, derive, forecast, history, kpis, masking, measures, monitoring,
-                                   quality, reports, segmentation, stats, summaries)
+from ledgerframe.operators import (analytics, cleaning, credit_risk, derive, drift, forecast, history, kpis, masking, measures, monitoring,
+                                   persons, quality, reports, segmentation, stats, summaries)
 from ledgerframe.plans import incremental, refresh
 from ledgerframe.sources.mart import Mart, read_mart, write_report
 from ledgerframe.sources.parts import PartStore
@@ -601,6 +601,16 @@ def loan_book_history(spark: SparkSession, source_dir: str, store_root: str | No
     return history.loan_book_history(loans, customers, HISTORY_START, end_month)
 
 
+def load_drift(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the distributions of every monthly load, and compare each load with the one before."""
+    m = raw(spark, source_dir, "customers", "bank_transactions", "loans", "credit_cards", "risk_fraud_flags")
+    return drift.load_drift(*_stored(spark, "load_distributions", store_root, load_distributions=drift.load_distributions(m)))
+
+
+def same_person_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return persons.same_person_customers(deduped(spark, source_dir, "customers").customers)
+
+
 # ---- end-to-end jobs ----------------------------------------------------------------------
 
 def load_mart(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
@@ -732,3 +742,12 @@ def transaction_velocity_alerts(spark: SparkSession, source_dir: str, root: str
     q, watch = ingest.velocity_alert_stream(spark, source_dir, r)
     q.awaitTermination()
     return watch.alerts()
+
+
+def fraud_episodes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the transactions in and group the fraudulent ones of each customer into episodes."""
+    from ledgerframe.streaming import episodes
+    r = root or f"{run_folder(spark, 'fraud_episodes')}/{uuid.uuid4().hex}"
+    q, watch = episodes.fraud_episode_stream(spark, source_dir, r)
+    q.awaitTermination()
+    return watch.episodes()
