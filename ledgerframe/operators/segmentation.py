@@ -58,6 +58,11 @@ def standardize(customers: DataFrame) -> DataFrame:
     return x.select(*cols)
 
 
+def points(customers: DataFrame) -> DataFrame:
+    """The z-scores as points to cluster; a feature that all customers share puts none apart."""
+    return standardize(customers).fillna(0.0, Z_NAMES)
+
+
 def _sqdist(centre: list[float]) -> Column:
     d = None
     for z, c in zip(Z_NAMES, centre):
@@ -143,7 +148,7 @@ def renumber_by_score(assigned: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def segment_customers(customers: DataFrame, k: int = 4, restarts: int = 15, seed: int = 42) -> DataFrame:
-    z = materialize(standardize(customers))
+    z = materialize(points(customers))
     fit = fit_kmeans(z, k, restarts, seed)
     assigned = assign(z, fit.centres)
     return renumber_by_score(assigned, customers).select("customer_id", "cluster", "cluster_label")
@@ -162,6 +167,22 @@ def cluster_profiles(assigned: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def cluster_separation(assigned: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each cluster's size, centre, mean distance to the centre, and nearest other cluster; linear in the number of customers."""
+    placed = materialize(points(customers).join(assigned, "customer_id"))
+    by = ["cluster", "cluster_label"]
+    found = {r["cluster"]: r for r in placed.groupBy(*by).agg(F.count("*").alias("size"), *[F.avg(z).alias(z) for z in Z_NAMES]).collect()}
+    centres = {c: [r[z] for z in Z_NAMES] for c, r in found.items()}
+    own = F.coalesce(*[F.when(F.col("cluster") == c, F.sqrt(_sqdist(centre))) for c, centre in centres.items()], F.lit(None).cast("double"))
+    spreads = {r["cluster"]: r["spread"] for r in placed.groupBy("cluster").agg(F.avg(own).alias("spread")).collect()}
+    rows = []
+    for c, r in found.items():
+        distance, nearest = min(((math.dist(centres[c], centres[o]), o) for o in centres if o != c), default=(None, None))
+        rows.append((c, r["cluster_label"], r["size"], centres[c], spreads[c], nearest, distance))
+    return placed.sparkSession.createDataFrame(rows, "cluster int, cluster_label string, size bigint, centre array<double>, spread double, "
+                                                     "nearest_cluster int, nearest_distance double")
+
+
 _PAIR_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("target", T.IntegerType()),
@@ -176,12 +197,12 @@ def _block_pair_sums(k: int):
         left = pdf[pdf["_side"] == 0]
         right = pdf[pdf["_side"] == 1]
         out = []
-        if right.empty:
+        same = pdf["_i"].iloc[0] == pdf["_j"].iloc[0]
+        if same:
             right = left
         a = left[zc].to_numpy(dtype=np.float64)
         b = right[zc].to_numpy(dtype=np.float64)
         d = np.sqrt(np.maximum(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2), 0.0))
-        same = left["_block"].iloc[0] == right["_block"].iloc[0] if len(left) and len(right) else True
         bc = right["cluster"].to_numpy()
         ac = left["cluster"].to_numpy()
         for j in range(k):

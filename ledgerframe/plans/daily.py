@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from ledgerframe.operators import analytics, cleaning, forecast, segmentation, stats
 from ledgerframe.plans import jobs, refresh
 from ledgerframe.sources.mart import Mart, write_report
-from ledgerframe.sources.store import VersionedStore
+from ledgerframe.sources.store import VersionedStore, materialize
 
 
-def analytics_reports(spark: SparkSession, cleaned: Mart, out_dir: str) -> DataFrame:
+def analytics_reports(spark: SparkSession, cleaned: Mart, assigned: DataFrame, out_dir: str) -> DataFrame:
     """Credit risk by product and tier, confirmed fraud loss by category, customer clusters
     and their profiles, the deposit forecast and the feature correlations, each written as
-    one headed CSV file. Returns (report, path, rows)."""
-    assigned = segmentation.segment_customers(cleaned.customers).cache()
+    one headed CSV file. `assigned` holds the customers' clusters. Returns (report, path, rows)."""
+    assigned = materialize(assigned)
     outputs = {
         "credit_risk_delinquency_summary": analytics.delinquency_by_product_tier(cleaned.loans, cleaned.customers),
         "fraud_loss_by_category": analytics.fraud_loss_by_category(cleaned.risk_fraud_flags),
@@ -32,13 +32,10 @@ def analytics_reports(spark: SparkSession, cleaned: Mart, out_dir: str) -> DataF
         "correlation_matrix": stats.correlation_matrix(cleaned.customers),
     }
     rows = []
-    try:
-        for name, df in outputs.items():
-            path = f"{out_dir}/{name}"
-            write_report(df, path)
-            rows.append((name, path, spark.read.option("header", True).csv(path).count()))
-    finally:
-        assigned.unpersist()
+    for name, df in outputs.items():
+        path = f"{out_dir}/{name}"
+        write_report(df, path)
+        rows.append((name, path, spark.read.option("header", True).csv(path).count()))
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
 
 
@@ -52,6 +49,7 @@ class StoredSource(jobs.MartSource):
         super().__init__(spark, loaded.root)
         self.loaded, self.cleaned_store = loaded, cleaned
         self.lv, self.cv = loaded_version, cleaned_version
+        self.fitted: DataFrame | None = None
 
     def raw(self, *tables: str) -> Mart:
         return refresh.read_stored(self.loaded, tables, self.lv)
@@ -69,6 +67,15 @@ class StoredSource(jobs.MartSource):
         return Mart(**out)
 
 
+    def segments(self) -> DataFrame:
+        """Fitted for the first report that asks, and stored for the others."""
+        if self.fitted is None:
+            path = self.cleaned_store.path(self.cv, "customer_segments")
+            super().segments().write.parquet(path)
+            self.fitted = self.spark.read.parquet(path)
+        return self.fitted
+
+
 # Reports and dashboard feeds rebuilt by the daily refresh.
 REFRESH_REPORTS = [
     "table_row_counts", "find_duplicates", "quality_scorecard", "loans_without_active_customer",
@@ -84,7 +91,9 @@ REFRESH_REPORTS = [
     "key_correlations", "kpi_financial", "kpi_risk", "kpi_operations", "kpi_customer", "kpi_time_intelligence",
     "kpi_scorecard", "kpi_by_customer_region", "monthly_measures", "income_quantiles_approx",
     "monthly_active_customers_approx", "customer_risk_profile", "new_account_velocity", "early_warning_outreach",
-    "fraud_detection_time", "branch_efficiency", "credit_risk_scores",
+    "fraud_detection_time", "branch_efficiency", "credit_risk_scores", "wire_fraud_scores", "measure_rollups",
+    "loan_book_history", "customer_retention", "income_quantiles_by_slice", "seasonal_deposit_forecast", "load_drift",
+    "same_person_customers", "cluster_separation",
     "executive_datasets", "risk_datasets", "branch_datasets", "customer_datasets",
 ]
 
@@ -107,7 +116,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, root: str, as_of: str =
     """
     loaded = VersionedStore(spark, f"{root}/mart")
     cleaned = VersionedStore(spark, f"{root}/cleaned_mart")
-    lres = refresh.load_mart(spark, source_dir, loaded.root)
+    lres = refresh.load_mart(spark, source_dir, loaded.root, loaded_at=f"{as_of} 00:00:00")
     raw = refresh.read_stored(loaded, None, lres.version)
     cres = refresh.clean_mart(spark, raw, cleaned.root, f"{as_of} 00:00:00")
     run = lres.version
@@ -121,7 +130,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, root: str, as_of: str =
         files = {"out_dir": f"{path}_files"} if "out_dir" in inspect.signature(job).parameters else {}
         job(spark, src, **dated(job, as_of), **files).observe(rows, F.count("*").alias("n")).write.mode("errorifexists").parquet(path)
         log.append((name, path, rows.get["n"], "ok"))
-    csv = analytics_reports(spark, src.cleaned(*jobs.ALL_TABLES), f"{root}/reports/{run}/csv")
+    csv = analytics_reports(spark, src.cleaned(*jobs.ALL_TABLES), src.segments(), f"{root}/reports/{run}/csv")
     log += [(r["report"], r["path"], r["rows"], "ok") for r in csv.collect()]
     out = spark.createDataFrame(log, "step string, path string, rows bigint, status string")
     return out.withColumn("as_of", F.lit(as_of).cast("date"))

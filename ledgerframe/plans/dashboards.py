@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from ledgerframe.functions import rules
 from ledgerframe.operators import analytics, kpis, measures, reports, segmentation
 from ledgerframe.sources.mart import Mart
-from ledgerframe.sources.store import materialize
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -63,6 +62,7 @@ def executive_datasets(mart: Mart, filters: dict | None = None) -> dict[str, Dat
 
 
 def risk_datasets(mart: Mart, as_of, filters: dict | None = None) -> dict[str, DataFrame]:
+    every = mart.bank_transactions  # a flag's own date counts, not that of its transaction
     mart = measures.slice_mart(mart, filters)
     recent = mart.risk_fraud_flags.where(
         (F.col("flag_date") > F.date_sub(F.lit(str(as_of)).cast("date"), 30))
@@ -83,7 +83,7 @@ def risk_datasets(mart: Mart, as_of, filters: dict | None = None) -> dict[str, D
             F.sum("total_loans").alias("total_loans"), F.sum("delinquent_30plus").alias("delinquent_30plus")),
         "loss_by_category": analytics.fraud_loss_by_category(mart.risk_fraud_flags),
         "monthly_fraud_by_category": analytics.fraud_monthly_by_category(mart.risk_fraud_flags),
-        "npl_by_state": kpis.state_risk_heatmap(mart.customers, mart.loans, mart.bank_transactions,
+        "npl_by_state": kpis.state_risk_heatmap(mart.customers, mart.loans, every,
                                                 mart.risk_fraud_flags),
         "high_util_cards_by_segment": util,
         "customer_drill_through": reports.risk_profile_overview(prof),
@@ -110,13 +110,12 @@ def branch_datasets(mart: Mart, start_month: str, end_month: str, filters: dict
     }
 
 
-def customer_datasets(mart: Mart, cleaned: Mart, filters: dict | None = None,
+def customer_datasets(mart: Mart, cleaned: Mart, assigned: DataFrame, filters: dict | None = None,
                       sample_size: int = 2000, seed: int = 42) -> dict[str, DataFrame]:
-    """`mart` is one row per id (for the measures); `cleaned` feeds the segmentation.
+    """`mart` is one row per id (for the measures); `assigned` holds the clusters of all customers.
 
-    Clusters are those of all customers; filters choose which of them are shown.
+    Filters choose which customers are shown.
     """
-    assigned = materialize(segmentation.segment_customers(cleaned.customers))
     mart, cleaned = measures.slice_mart(mart, filters), measures.slice_mart(cleaned, filters)
     sample = (
         cleaned.customers.where(F.col("annual_income").isNotNull() & F.col("credit_score").isNotNull())

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import (analytics, cleaning, credit_risk, derive, drift, forecast, history, kpis, masking, measures, monitoring,
-                                   persons, quality, reports, segmentation, stats, summaries)
+                                   persons, quality, reports, segmentation, stats, summaries, wire_fraud)
 from ledgerframe.plans import incremental, refresh
 from ledgerframe.sources.mart import Mart, read_mart, write_report
 from ledgerframe.sources.parts import PartStore
-from ledgerframe.sources.store import VersionedStore, run_folder
+from ledgerframe.sources.store import VersionedStore, materialize, run_folder
 
 # Last day of the mart's reporting period; the default as-of date of every look-back.
 PERIOD_END = "2026-03-31"
@@ -38,7 +38,8 @@ def months_back(as_of: str, months: int) -> str:
 
 def _csv_report(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     """Write a report as one headed CSV file (under a fresh run folder unless given) and
-    return the report."""
+    return the report, which is computed once for both."""
+    df = materialize(df)
     path = f"{out_dir or run_folder(spark, 'reports') + '/' + uuid.uuid4().hex}/{name}"
     write_report(df, path)
     log.info("wrote %s to %s", name, path)
@@ -63,6 +64,10 @@ class MartSource:
     def deduped(self, *tables: str) -> Mart:
         return cleaning.dedup_tables(self.raw(*tables))
 
+    def segments(self) -> DataFrame:
+        """The cluster of every complete customer."""
+        return segmentation.segment_customers(self.cleaned("customers").customers)
+
 
 def _source(spark: SparkSession, source) -> MartSource:
     return source if isinstance(source, MartSource) else MartSource(spark, source)
@@ -479,28 +484,28 @@ def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return segmentation.standardize(cleaned(spark, source_dir, "customers").customers)
 
 
-def segment_customers(spark: SparkSession, source_dir: str, k: int = 4, restarts: int = 15,
-                      seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    df = segmentation.segment_customers(cleaned(spark, source_dir, "customers").customers, k, restarts, seed)
-    return _csv_report(spark, df, "customer_segments", out_dir)
+def segment_customers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _csv_report(spark, _source(spark, source_dir).segments(), "customer_segments", out_dir)
 
 
 def cluster_profiles(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     c = cleaned(spark, source_dir, "customers").customers
-    df = segmentation.cluster_profiles(segmentation.segment_customers(c), c)
+    df = segmentation.cluster_profiles(_source(spark, source_dir).segments(), c)
     return _csv_report(spark, df, "customer_cluster_profiles", out_dir)
 
 
 def cluster_silhouette(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = cleaned(spark, source_dir, "customers").customers
-    z = segmentation.standardize(c)
-    assigned = segmentation.segment_customers(c)
-    return segmentation.silhouette(z.join(assigned.select("customer_id", "cluster"), "customer_id", "inner"))
+    points = segmentation.points(cleaned(spark, source_dir, "customers").customers)
+    assigned = _source(spark, source_dir).segments()
+    return segmentation.silhouette(points.join(assigned.select("customer_id", "cluster"), "customer_id", "inner"))
+
+
+def cluster_separation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.cluster_separation(_source(spark, source_dir).segments(), cleaned(spark, source_dir, "customers").customers)
 
 
 def kmeans_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
-    z = segmentation.standardize(cleaned(spark, source_dir, "customers").customers)
-    return segmentation.kmeans_sweep(z)
+    return segmentation.kmeans_sweep(segmentation.points(cleaned(spark, source_dir, "customers").customers))
 
 
 # ---- measures -----------------------------------------------------------------------------
@@ -613,10 +618,10 @@ def same_person_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- end-to-end jobs ----------------------------------------------------------------------
 
-def load_mart(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+def load_mart(spark: SparkSession, source_dir: str, store_root: str | None = None, loaded_at: str = PERIOD_END + " 00:00:00") -> DataFrame:
     """Load the raw tables into a new version of the stored mart; row counts per table."""
     root = store_root or run_folder(spark, "mart")
-    return refresh.load_mart(spark, source_dir, root).counts
+    return refresh.load_mart(spark, source_dir, root, loaded_at=loaded_at).counts
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str, store_root: str | None = None,
@@ -666,6 +671,14 @@ def credit_risk_scores(spark: SparkSession, source_dir: str, out_dir: str | None
     return scores
 
 
+def wire_fraud_scores(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fraud probability of every wire transfer; the fitted model is stored for new wires."""
+    m = cleaned(spark, source_dir, "bank_transactions", "customers")
+    scores, model = wire_fraud.wire_fraud_scores(m.bank_transactions, m.customers)
+    model.coalesce(1).write.parquet(f"{out_dir or run_folder(spark, 'wire_fraud') + '/' + uuid.uuid4().hex}/model")
+    return scores
+
+
 def validate_mart(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                   strict: bool = False) -> DataFrame:
     """Every structural check as one violations table, written with the offending rows."""
@@ -683,7 +696,7 @@ def _dashboard(spark: SparkSession, source, builder: str, as_of: str = PERIOD_EN
     elif builder == "branch":
         ds = dashboards.branch_datasets(dedup, months_back(as_of, 11), as_of[:7])
     else:
-        ds = dashboards.customer_datasets(dedup, cleaned(spark, source, *ALL_TABLES))
+        ds = dashboards.customer_datasets(dedup, cleaned(spark, source, *ALL_TABLES), _source(spark, source).segments())
     return dashboards.as_feed(ds)
 
 
@@ -706,7 +719,7 @@ def customer_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
 def analytics_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     from ledgerframe.plans import daily
     out = out_dir or f"{run_folder(spark, 'analytics_reports')}/{uuid.uuid4().hex}"
-    return daily.analytics_reports(spark, cleaned(spark, source_dir, *ALL_TABLES), out)
+    return daily.analytics_reports(spark, cleaned(spark, source_dir, *ALL_TABLES), _source(spark, source_dir).segments(), out)
 
 
 def daily_refresh(spark: SparkSession, source_dir: str, root: str | None = None,

@@ -39,6 +39,28 @@ def test_credit_risk_scores_minimise_the_penalised_loss(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/model").count() == 7
 
 
+def test_wire_scores_use_only_what_was_known_before(spark, odd, scratch):
+    m = jobs.cleaned(spark, odd, "bank_transactions", "customers")
+    txns, opened = m.bank_transactions.toPandas(), {r.customer_id: r.account_open_date for r in m.customers.collect()}
+    by_customer = {c: g for c, g in txns.groupby("customer_id")}
+    rows = []
+    for w in txns[(txns.transaction_type == "Wire Transfer") & txns.customer_id.isin(opened)].sort_values("transaction_id").itertuples():
+        own = by_customer[w.customer_id]
+        ago = own.transaction_date.map(lambda d: (w.transaction_date - d).days)
+        recent = own[(ago >= 1) & (ago <= 30)]
+        rows.append((w.transaction_id, w.is_fraud_flag, float(w.amount), (w.transaction_date - opened[w.customer_id]).days, len(recent), float(recent.amount.sum())))
+    x, y = np.array([r[2:] for r in rows], dtype=float), np.array([r[1] for r in rows], dtype=float)
+    z = np.c_[(x - x.mean(0)) / x.std(0), np.ones(len(x))]
+    w, penalty = np.zeros(5), np.r_[np.full(4, 2 * credit_risk.PENALTY), 0]
+    for _ in range(30):  # Newton steps
+        p = 1 / (1 + np.exp(-z @ w))
+        w -= np.linalg.solve((z.T * (p * (1 - p))) @ z / len(y) + np.diag(penalty), z.T @ (p - y) / len(y) + penalty * w)
+    got = jobs.wire_fraud_scores(spark, odd, scratch).toPandas().sort_values("transaction_id")
+    assert got.transaction_id.tolist() == [r[0] for r in rows] and 0 < y.mean() < 1
+    assert np.abs(got.fraud_probability.to_numpy() - 1 / (1 + np.exp(-z @ w))).max() < 1e-6
+    assert spark.read.parquet(f"{scratch}/model").count() == 5
+
+
 def test_scores_of_loans_that_are_all_alike(spark):
     rows = spark.createDataFrame([("a", "c", True, *[1.0] * 6), ("b", "c", True, *[2.0] * 6)],
                                  "loan_id string, customer_id string, is_npl boolean, " + ", ".join(f"{f} double" for f in credit_risk.FEATURES))

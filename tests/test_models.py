@@ -66,9 +66,16 @@ def test_silhouette_is_exact_against_brute_force(spark):
     lab = np.array([0] * 40 + [1] * 35 + [2])
     rows = [(f"P{i}", int(lab[i]), *map(float, pts[i])) for i in range(len(pts))]
     df = spark.createDataFrame(rows, ["customer_id", "cluster"] + segmentation.Z_NAMES)
-    got = segmentation.silhouette(df, block_size=16).first()
-    assert got.n_points == len(pts)
-    assert abs(got.silhouette - _brute_silhouette(pts, lab)) < 1e-9
+    for size in (1, 16):  # blocks of one point leave others empty
+        got = segmentation.silhouette(df, block_size=size).first()
+        assert got.n_points == len(pts)
+        assert abs(got.silhouette - _brute_silhouette(pts, lab)) < 1e-9
+
+
+def test_a_feature_that_all_customers_share_does_not_stop_clustering(spark, sf0001):
+    customers = jobs.cleaned(spark, sf0001, "customers").customers.withColumn("risk_tier", F.lit(3).cast("smallint"))
+    got = segmentation.segment_customers(customers, restarts=2)
+    assert got.count() == segmentation.standardize(customers).count() and got.select("cluster").distinct().count() == 4
 
 
 def test_kmeans_finds_planted_clusters_at_a_fixed_point(spark):

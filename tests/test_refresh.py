@@ -1,16 +1,20 @@
 """Loading, cleaning, validation and the daily refresh on small copies of the mart."""
 
+import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import cleaning, measures
-from ledgerframe.plans import daily, jobs, refresh
-from ledgerframe.sources.mart import parse_text, read_mart
+from ledgerframe.operators import cleaning, measures, segmentation
+from ledgerframe.plans import daily, dashboards, jobs, refresh
+from ledgerframe.sources.mart import Mart, parse_text, read_mart
 from ledgerframe.sources.schemas import TABLE_ORDER
 from ledgerframe.sources.store import VersionedStore
 
+from builders import make
+
 
 def test_load_counts_and_stores_every_table(spark, odd, scratch):
     result = refresh.load_mart(spark, odd, scratch)
@@ -69,7 +73,7 @@ def test_jobs_report_their_counts(spark, odd, scratch):
 def test_refresh_looks_back_from_its_date(spark, sf0001, scratch, monkeypatch):
     monkeypatch.setattr(daily, "REFRESH_REPORTS", ["fraud_trend", "cost_to_income_by_region", "kpi_time_intelligence",
                                                    "customer_basics", "branch_datasets", "credit_risk_scores"])
-    monkeypatch.setattr(daily, "analytics_reports", lambda spark, mart, out: spark.createDataFrame(
+    monkeypatch.setattr(daily, "analytics_reports", lambda spark, mart, assigned, out: spark.createDataFrame(
         [("csv", out, 0)], "report string, path string, rows bigint"))
     log = {r.step: r for r in daily.daily_refresh(spark, sf0001, scratch, as_of="2025-06-30").collect()}
     assert all(r.path.startswith(scratch) for r in log.values())
@@ -82,6 +86,56 @@ def test_refresh_looks_back_from_its_date(spark, sf0001, scratch, monkeypatch):
     assert log["fraud_trend"].rows == read("fraud_trend").count()
 
 
+def test_refresh_fits_segments_once(spark, sf0001, scratch, monkeypatch):
+    fits, fit = [], segmentation.fit_kmeans
+    monkeypatch.setattr(segmentation, "fit_kmeans", lambda *a, **k: fits.append(a) or fit(a[0], a[1], 2))
+    monkeypatch.setattr(daily, "REFRESH_REPORTS", ["customer_datasets", "cluster_separation"])
+    log = {r.step: r for r in daily.daily_refresh(spark, sf0001, scratch).collect()}
+    assert len(fits) == 1
+    read = lambda name: spark.read.option("header", True).option("inferSchema", True).csv(log[name].path)
+    segments, customers = read("customer_segments"), jobs.cleaned(spark, sf0001, "customers").customers
+    assert log["customer_segments"].rows == segments.count() == customers.dropna(subset=segmentation.SEGMENT_FEATURES).count()
+    joined = segments.join(customers, "customer_id").toPandas()
+    for r in read("customer_cluster_profiles").collect():
+        own = joined[joined.cluster == r.cluster]
+        assert r["count"] == len(own) and r.cluster_label == segmentation.CLUSTER_LABELS[r.cluster]
+        assert r.avg_credit_score == pytest.approx(own.credit_score.astype(float).mean())
+        assert r.avg_income == pytest.approx(own.annual_income.astype(float).mean())
+    means = [joined[joined.cluster == c].credit_score.mean() for c in range(4)]
+    assert means == sorted(means)
+    separation = spark.read.parquet(log["cluster_separation"].path).collect()
+    points = segmentation.points(customers).join(segments, "customer_id").toPandas()
+    assert len(separation) == 4
+    for r in separation:
+        own, others = points[points.cluster == r.cluster][segmentation.Z_NAMES].to_numpy(), {o.cluster: o.centre for o in separation if o.cluster != r.cluster}
+        assert r["size"] == len(own) and r.centre == pytest.approx(own.mean(axis=0))
+        assert r.spread == pytest.approx(np.linalg.norm(own - own.mean(axis=0), axis=1).mean())
+        assert r.nearest_distance == pytest.approx(min(np.linalg.norm(np.subtract(r.centre, c)) for c in others.values()))
+        assert r.nearest_distance == pytest.approx(np.linalg.norm(np.subtract(r.centre, others[r.nearest_cluster])))
+
+
+def test_rows_without_arrival_time_get_the_load_time(spark, sf0001, scratch):
+    for name, df in read_mart(spark, sf0001).items():
+        if name == "customers":
+            df = df.withColumn("created_at", F.when(F.col("customer_id") > "CU00000000100", F.col("created_at")))
+        df.write.parquet(f"{scratch}/raw/{name}.parquet")
+    counts = {r.table_name: r for r in jobs.load_mart(spark, f"{scratch}/raw", f"{scratch}/mart", loaded_at="2026-04-01 06:00:00").collect()}
+    assert counts["customers"].rows_rejected == 0
+    stored = refresh.read_stored(VersionedStore(spark, f"{scratch}/mart")).customers
+    late = stored.where("created_at = timestamp_ntz'2026-04-01 06:00:00'")
+    assert late.count() == stored.where("customer_id <= 'CU00000000100'").count() > 0
+
+
+def test_risk_by_state_keeps_flags_of_older_transactions(spark):
+    rows = lambda table, *given: make(spark, table, list(given))
+    mart = Mart(customers=rows("customers", dict(customer_id="CU1")), branches=rows("branches"), loans=rows("loans"), credit_cards=rows("credit_cards"),
+                branch_performance=rows("branch_performance"), bank_transactions=rows("bank_transactions", dict(transaction_id="TX1")),
+                risk_fraud_flags=rows("risk_fraud_flags", dict(flag_date=dt.date(2025, 2, 1)), dict(flag_date=dt.date(2024, 12, 1))))
+    found = dashboards.risk_datasets(mart, "2025-02-10", {"date_from": "2025-01-31"})
+    assert [r.fraud_flags for r in found["npl_by_state"].collect()] == [1]
+    assert found["headline"].first().flags_last_30_days == 1
+
+
 def test_every_refreshed_report_is_a_job():
     assert all(callable(getattr(jobs, name)) for name in daily.REFRESH_REPORTS)
     assert daily.dated(jobs.monthly_measures, "2025-06-30") == {"end_month": "2025-06"}
