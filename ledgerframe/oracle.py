@@ -7,9 +7,9 @@ the DataFrame code; the constants live beside each report in its module.
 
 from __future__ import annotations
 
-from ledgerframe.operators import analytics, derive, episodes, history, kpis, measures, monitoring, quality, reports, summaries
+from ledgerframe.operators import analytics, derive, episodes, forecast, history, kpis, measures, monitoring, quality, reports, stats, summaries
 
-_MODULES = (kpis, analytics, reports, quality, measures, derive, monitoring, history, summaries, episodes)
+_MODULES = (kpis, analytics, reports, quality, measures, derive, monitoring, history, summaries, episodes, forecast, stats)
 
 
 def _collect() -> dict[str, str]:

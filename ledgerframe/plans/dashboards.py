@@ -23,7 +23,7 @@ def as_feed(datasets: dict[str, DataFrame]) -> DataFrame:
     for name, df in datasets.items():
         nums = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
         dims = [f.name for f in df.schema.fields if f.name not in nums]
-        grain = F.to_json(F.struct(*[F.col(d).cast("string") for d in dims])) if dims else F.lit("{}")
+        grain = F.to_json(F.struct(*[F.col(d).cast("string").alias(d) for d in dims])) if dims else F.lit("{}")
         if not nums:
             nums_cols = [F.struct(F.lit("rows").alias("measure"), F.lit(1.0).alias("value"))]
         else:
