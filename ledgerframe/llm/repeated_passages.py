@@ -7,6 +7,10 @@ have equal least grams, so only stretches with the same gram can repeat one anot
 are settled by counting: a gram that occurs once ends the matter, and a stretch whose whole text occurs
 twice is repeated throughout. Texts of the remaining stretches, one for each different text, meet by their
 gram, and a suffix array of them, built with a difference cover, puts equal windows side by side.
+
+A passage that very many texts share would bring all of them to one task. Grams that a sample of texts
+shows to be frequent are therefore counted apart, spread over all tasks; and where too many different
+stretches have one gram, they are cut again by longer grams, at last by whole windows, which tell them apart.
 """
 
 from __future__ import annotations
@@ -27,6 +31,11 @@ from ledgerframe.llm.text import map_texts, prefix_hashes, span_hashes
 GRAM = 40
 #: Stretches whose suffixes are sorted together, more only where one gram has more.
 SORTED_TOGETHER = 1500
+#: Stretches of one gram beyond which longer grams divide them.
+CROWDED = 3000
+#: One text in so many is looked at for frequent grams, which are those with more than one in FREQUENT of its
+#: stretches. So there are never more than FREQUENT of them. They decide where rows are counted, not what is found.
+LOOKED_AT, FREQUENT = 64, 10_000
 
 
 def running(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -44,13 +53,13 @@ def running(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return pick(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def stretches(raw: bytes, width: int) -> tuple[np.ndarray, ...]:
+def stretches(raw: bytes, width: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """For each stretch of a text: least gram, text hash, first byte, end, and whether the gram stands in it twice."""
     if len(raw) < width:
         none = np.zeros(0, dtype=np.int64)
         return none, none, none, none, none.astype(bool)
-    sums, starts = prefix_hashes(raw), np.arange(len(raw) - GRAM + 1)
-    grams, places = span_hashes(sums, starts, starts + GRAM), width - GRAM + 1
+    sums, starts = prefix_hashes(raw), np.arange(len(raw) - gram + 1)
+    grams, places = span_hashes(sums, starts, starts + gram), width - gram + 1
     least = running(np.minimum, grams, places)
     changes = np.flatnonzero(least[1:] != least[:-1]) + 1
     first = np.concatenate([[0], changes])
@@ -114,31 +123,76 @@ def merged(spans: list[dict] | None, length: int) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
-    """Spans (`key`, `spans`) of the texts (`key`, `raw`) that repeated windows cover."""
+def frequent_grams(cuts: DataFrame) -> DataFrame:
+    """Grams that many stretches of a sample have, each with one stretch for every text that is frequent itself.
+
+    Every gram and text listed occurs at least twice.
+    """
+    counted = stored(cuts.groupBy("gram", "text").agg(F.count("*").alias("n"), F.min(F.struct("key", "at", "first", "end", "twice")).alias("one")))
+    most = max(1, (counted.agg(F.sum("n")).first()[0] or 0) // FREQUENT)
+    texts = F.collect_list(F.when(F.col("n") > most, F.struct("text", "one.*")))
+    return counted.groupBy(F.col("gram").alias("often")).agg(F.sum("n").alias("n"), texts.alias("common")).where(F.col("n") > most).drop("n")
+
+
+def count_stretches(cuts: DataFrame, often: DataFrame) -> DataFrame:
+    """Tell which stretches are `settled`, as their whole text occurs again, and which are `open` to comparison.
+
+    Stretches are counted by gram. Those of a frequent gram are counted by text instead, and those of a
+    frequent text are known to be settled: they stay spread over all tasks, and one of them is counted for all.
+    """
+    often = F.broadcast(stored(often))
+    given = cuts.join(often, F.col("gram") == F.col("often"), "left").withColumn(
+        "common", F.expr("coalesce(exists(common, c -> c.text = text), false)"))
+    ones = often.select(F.col("often").alias("gram"), F.explode("common").alias("one"), "often").select(
+        "gram", "one.*", "often", F.lit(False).alias("common"))
+    group = F.when(F.col("common"), F.xxhash64("gram", "key", "first")).when(F.col("often").isNotNull(), F.xxhash64("gram", "text")).otherwise(F.col("gram"))
+    of_group, of_text = Window.partitionBy("group"), Window.partitionBy("group", "text")
+    return given.unionByName(ones).withColumn("group", group).select(
+        "*", F.count("*").over(of_text).alias("copies"), F.row_number().over(of_text.orderBy("key", "first")).alias("copy")).withColumn(
+            "uses", F.count("*").over(of_group)).where("uses > 1 or twice or often is not null").select(
+                "key", "at", "gram", "first", "end", F.expr("common or copies > 1").alias("settled"),
+                F.expr("not common and copy = 1 and (copies < uses or twice or often is not null)").alias("open"))
+
+
+def repeated_spans(texts: DataFrame, width: int, grams: tuple[int, ...]) -> DataFrame:
+    """Spans (`key`, `first`, `end`) that repeated windows cover in pieces of texts.
+
+    `texts` has a text's `key`, the byte `at` which the piece starts in it, and the piece, `raw`. Stretches are
+    cut by the first length in `grams`, and where one gram has too many, again by the next.
+    """
     def cut():
         def apply(raws):
-            parts = [stretches(raw, width) for raw in raws]
+            parts = [stretches(raw, width, grams[0]) for raw in raws]
             gram, text, first, end, twice = (np.concatenate(c) for c in zip(*parts))
             return {"_row": np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts]), "gram": gram, "text": text, "first": first, "end": end, "twice": twice}
         return apply
 
     def cut_out():
         def apply(raws, wanted):
-            rows = [(row, w["gram"], w["first"], raw[w["first"]:w["end"]]) for row, (raw, found) in enumerate(zip(raws, wanted)) for w in found]
-            return dict(zip(("_row", "gram", "first", "stretch"), zip(*rows))) if rows else {n: [] for n in ("_row", "gram", "first", "stretch")}
+            rows = [(row, w["gram"], w["first"], w["crowded"], raw[w["first"]:w["end"]]) for row, (raw, found) in enumerate(zip(raws, wanted)) for w in found]
+            names = ("_row", "gram", "first", "crowded", "stretch")
+            return dict(zip(names, zip(*rows))) if rows else {n: [] for n in names}
         return apply
 
-    of_gram, of_text = Window.partitionBy("gram"), Window.partitionBy("gram", "text")
-    marked = stored(map_texts(texts, cut, "gram long, text long, first int, end int, twice boolean", "key", "raw").select(
-        "*", F.count("*").over(of_text).alias("copies"), F.row_number().over(of_text.orderBy("key", "first")).alias("copy")).withColumn(
-            "uses", F.count("*").over(of_gram)).where("uses > 1 or twice").select(
-                "key", "gram", "first", "end", F.expr("copies > 1").alias("settled"), F.expr("copy = 1 and (copies < uses or twice)").alias("open")))
-    wanted = marked.where("open").groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("gram", "first", "end")).alias("wanted"))
-    rows = map_texts(texts.join(wanted, F.col("key") == F.col("of")), cut_out, "gram long, first int, stretch binary", "key", "raw", beside="wanted")
-    found = compare_stretches(in_one_task(rows.select("gram", "key", "first", "stretch"), "gram"), width)
-    return marked.where("settled").select("key", "first", "end").unionByName(found).groupBy("key").agg(
-        F.collect_set(F.struct("first", "end")).alias("spans"))
+    def cuts(of: DataFrame) -> DataFrame:
+        return map_texts(of, cut, "gram long, text long, first int, end int, twice boolean", "key", "raw", keep=["at"])
+
+    marked = stored(count_stretches(cuts(texts), frequent_grams(cuts(texts.where(F.pmod(F.xxhash64("key"), F.lit(LOOKED_AT)) == 0)))))
+    left = marked.where("open").withColumn("crowded", F.lit(False))
+    crowds = stored(left.groupBy(F.col("gram").alias("crowd")).agg(F.count("*").alias("n")).where(F.col("n") > CROWDED)) if grams[1:] else None
+    divide = crowds is not None and not crowds.isEmpty()
+    if divide:
+        left = left.join(crowds, F.col("gram") == F.col("crowd"), "left").withColumn("crowded", F.col("crowd").isNotNull())
+    wanted = left.groupBy(F.col("key").alias("of"), F.col("at").alias("from")).agg(F.collect_list(F.struct("gram", "first", "end", "crowded")).alias("wanted"))
+    rows = map_texts(texts.join(wanted, (F.col("key") == F.col("of")) & (F.col("at") == F.col("from"))), cut_out,
+                     "gram long, first int, crowded boolean, stretch binary", "key", "raw", keep=["at"], beside="wanted").withColumn("first", F.col("at") + F.col("first"))
+    if divide:
+        rows = stored(rows)
+    found = compare_stretches(in_one_task(rows.where("not crowded").select("gram", "key", "first", "stretch"), "gram"), width)
+    if divide:
+        pieces = rows.where("crowded").select("key", F.col("first").alias("at"), F.col("stretch").alias("raw"))
+        found = found.unionByName(repeated_spans(pieces, width, grams[1:]))
+    return marked.where("settled").select("key", (F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("end")).alias("end")).unionByName(found)
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 200, id_col: str = "doc_id", text_col: str = "text",
@@ -163,7 +217,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, id_col: str = "d
     carried = [id_col, *keep]
     texts = docs.select(F.xxhash64(docs[id_col], docs[text_col]).alias("key"), docs[text_col].cast("binary").alias("raw"),
                         *[docs[c].alias(f"_{c}") for c in carried])
-    found = repeated_spans(texts, width).withColumnRenamed("key", "of").withColumnRenamed("spans", "found")
+    pieces = texts.select("key", F.lit(0).cast("long").alias("at"), "raw")
+    found = repeated_spans(pieces, width, (GRAM, width - width // 10, width)).groupBy(F.col("key").alias("of")).agg(
+        F.collect_set(F.struct("first", "end")).alias("found"))
     result = map_texts(texts.join(found, F.col("key") == F.col("of"), "left"), without,
                        "n_bytes long, n_removed long, spans array<struct<first:long,end:long>>, remaining "
                        + ("string" if as_text else "binary"),

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from ledgerframe.llm import repeated_passages
 from ledgerframe.llm.components import components
 from ledgerframe.llm.embedding_dedup import near_duplicate_embeddings
 from ledgerframe.llm.minhash_dedup import near_duplicates
@@ -68,11 +69,17 @@ def test_near_duplicate_documents(documents, words):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), least, least == r.doc_id)
 
 
-def test_repeated_passages(documents):
+@pytest.mark.parametrize("limits", [{}, {"LOOKED_AT": 1, "FREQUENT": 100, "CROWDED": 2}, {"LOOKED_AT": 2, "FREQUENT": 1000, "CROWDED": 5}])
+def test_repeated_passages(documents, monkeypatch, limits):
+    """Also with limits so low that most grams count as frequent or crowded."""
+    for name, value in limits.items():
+        monkeypatch.setattr(repeated_passages, name, value)
     rng = random.Random(5)
     passages = ["".join(rng.choice("abcdé \n") for _ in range(300)) for _ in range(4)]
     texts = [None, "", "a" * 99, "a" * 900, "ab" * 200, passages[0], passages[0]]
     texts += ["".join(rng.choice(passages)[rng.randrange(150):][:rng.randrange(60, 200)] for _ in range(4)) for _ in range(40)]
+    shared = passages[3][:260]
+    texts += ["".join(rng.choice("xyz ") for _ in range(90)) + shared + "".join(rng.choice("xyz ") for _ in range(90)) for _ in range(40)]
     raws = [(t or "").encode() for t in texts]
     starts = {}
     for raw in raws:
