@@ -145,9 +145,9 @@ def count_stretches(cuts: DataFrame, often: DataFrame) -> DataFrame:
         "common", F.expr("coalesce(exists(common, c -> c.text = text), false)"))
     ones = often.select(F.col("often").alias("gram"), F.explode("common").alias("one"), "often").select(
         "gram", "one.*", "often", F.lit(False).alias("common"))
-    group = F.when(F.col("common"), F.xxhash64("gram", "key", "first")).when(F.col("often").isNotNull(), F.xxhash64("gram", "text")).otherwise(F.col("gram"))
-    of_group, of_text = Window.partitionBy("group"), Window.partitionBy("group", "text")
-    return given.unionByName(ones).withColumn("group", group).select(
+    part = F.when(F.col("common"), F.xxhash64("key", "first")).when(F.col("often").isNotNull(), F.col("text")).otherwise(0)
+    of_group, of_text = Window.partitionBy("gram", "part"), Window.partitionBy("gram", "part", "text")
+    return given.unionByName(ones).withColumn("part", part).select(
         "*", F.count("*").over(of_text).alias("copies"), F.row_number().over(of_text.orderBy("key", "first")).alias("copy")).withColumn(
             "uses", F.count("*").over(of_group)).where("uses > 1 or twice or often is not null").select(
                 "key", "at", "gram", "first", "end", F.expr("common or copies > 1").alias("settled"),
