@@ -140,8 +140,8 @@ def count_stretches(cuts: DataFrame, often: DataFrame) -> DataFrame:
     Stretches are counted by gram. Those of a frequent gram are counted by text instead, and those of a
     frequent text are known to be settled: they stay spread over all tasks, and one of them is counted for all.
     """
-    often = F.broadcast(stored(often))
-    given = cuts.join(often, F.col("gram") == F.col("often"), "left").withColumn(
+    often = stored(often)
+    given = cuts.join(F.broadcast(often), F.col("gram") == F.col("often"), "left").withColumn(
         "common", F.expr("coalesce(exists(common, c -> c.text = text), false)"))
     ones = often.select(F.col("often").alias("gram"), F.explode("common").alias("one"), "often").select(
         "gram", "one.*", "often", F.lit(False).alias("common"))
