@@ -72,6 +72,12 @@ def test_silhouette_is_exact_against_brute_force(spark):
         assert abs(got.silhouette - _brute_silhouette(pts, lab)) < 1e-9
 
 
+def test_silhouette_shuffles_no_copies_of_points(spark):
+    df = spark.createDataFrame([(f"P{i}", i % 2, *[float(i)] * 5) for i in range(6)], ["customer_id", "cluster"] + segmentation.Z_NAMES)
+    plan = segmentation.silhouette(df, block_size=2)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "explode" not in plan
+
+
 def test_a_feature_that_all_customers_share_does_not_stop_clustering(spark, sf0001):
     customers = jobs.cleaned(spark, sf0001, "customers").customers.withColumn("risk_tier", F.lit(3).cast("smallint"))
     got = segmentation.segment_customers(customers, restarts=2)
