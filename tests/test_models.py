@@ -102,6 +102,32 @@ def test_kmeans_finds_planted_clusters_at_a_fixed_point(spark):
     assert np.all(own <= d.min(axis=1) + 1e-6)
 
 
+def test_joint_lloyd_steps_end_where_plain_ones_do(spark):
+    pts = np.random.default_rng(5).normal(0, 1, (3000, 5))
+    df = spark.createDataFrame([(f"P{i}", *map(float, p)) for i, p in enumerate(pts)], ["customer_id"] + segmentation.Z_NAMES)
+    starts = [pts[:3], pts[10:15]]
+    for reach in (0.02, 0.5):
+        for start, fit in zip(starts, segmentation.lloyd_fixed_points(df, starts, reach)):
+            centres, before = start, None
+            while before is None or not np.array_equal(centres, before):
+                squares = ((pts[:, None] - centres) ** 2).sum(axis=2)
+                before, centres = centres, np.array([pts[squares.argmin(axis=1) == k].mean(axis=0) for k in range(len(start))])
+            assert np.allclose(fit.centres, centres, atol=1e-9) and abs(fit.cost - squares.min(axis=1).sum()) < 1e-6
+
+
+def test_restarts_share_their_spark_jobs(spark):
+    df = spark.createDataFrame([(f"P{i}", *map(float, p)) for i, p in enumerate(np.random.default_rng(6).normal(0, 1, (200, 5)))],
+                               ["customer_id"] + segmentation.Z_NAMES)
+    spark.sparkContext.setJobGroup("sweep", "k-means")
+    try:
+        got = segmentation.kmeans_sweep(df, ks=range(2, 5), restarts=10).collect()
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("sweep"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.k for r in got] == [2, 3, 4] and got[0].inertia > got[1].inertia > got[2].inertia
+    assert jobs_run < 200
+
+
 def test_income_histogram_matches_a_direct_computation(spark, odd):
     from decimal import Decimal as D
     from ledgerframe.operators import analytics
