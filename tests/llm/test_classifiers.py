@@ -64,6 +64,19 @@ def test_quality_ranks_held_out_texts(spark, documents):
     assert 0 <= got[5000] <= 1
 
 
+def test_quality_learns_from_more_texts_than_a_task_takes(spark, documents):
+    """Made-up texts with three kinds of poor ones, which eight labels cannot show."""
+    rng = random.Random(12)
+    rows, labels = [], []
+    for i in range(900):
+        text, kind = " ".join(rng.choice(WORDS) for _ in range(rng.randint(15, 80))), i % 9
+        rows.append((i, text.upper() if kind == 1 else text.replace(" ", " # ") if kind == 2 else text.replace(" ", " 77 ") if kind == 3 else text))
+        labels.append((i, int(kind not in (1, 2, 3))))
+    model = quality_classifier.train(documents(rows), spark.createDataFrame(labels, "doc_id long, quality int"), rows=8)
+    got = {r.doc_id: r.score for r in quality_classifier.score(documents(rows), model).collect()}
+    assert sum((got[i] >= 0.3) == good for i, good in labels) > 880
+
+
 @pytest.mark.parametrize("module,label", [(toxicity, "toxic"), (quality_classifier, "quality")])
 @pytest.mark.parametrize("given", [[], [(1, 1)], [(1, None), (None, 1), (9, 0)]])
 def test_classifiers_without_both_labels(spark, documents, module, label, given):
