@@ -1,7 +1,11 @@
 """Jobs over large tables move only the rows that they have to."""
 
+import datetime as dt
+
 from ledgerframe.operators import quality
+from ledgerframe.plans import incremental
 from ledgerframe.sources.mart import Mart
+from ledgerframe.sources.parts import PartStore
 
 from builders import make
 
@@ -18,3 +22,10 @@ def test_offending_rows_are_found_before_rows_move(spark):
         plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
         exact, marked = [line for line in plan if "Join" in line]  # the lower join comes first
         assert "_word" in marked and "_word" not in exact
+
+
+def test_first_load_moves_rows_once_to_settle_them(spark, scratch):
+    arrived = make(spark, "bank_transactions", [dict(transaction_id=t, created_at=dt.datetime(2025, 1, d)) for t, d in (("T1", 1), ("T1", 2), ("T2", 1))])
+    new, replaced = incremental.settled(spark, PartStore(spark, scratch), {}, "bank_transactions", arrived)
+    assert sorted((r.transaction_id, r.created_at.day) for r in new.collect()) == [("T1", 1), ("T2", 1)] and replaced.isEmpty()
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
