@@ -66,6 +66,9 @@ class StoredSource(jobs.MartSource):
             out.update({t: m.table(t) for t in rest})
         return Mart(**out)
 
+    def customers(self) -> DataFrame:
+        """The stored rows, which need no second copy."""
+        return self.cleaned("customers").customers
 
     def segments(self) -> DataFrame:
         """Fitted for the first report that asks, and stored for the others."""
