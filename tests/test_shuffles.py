@@ -2,8 +2,8 @@
 
 import datetime as dt
 
-from ledgerframe.operators import quality
-from ledgerframe.plans import incremental
+from ledgerframe.operators import quality, segmentation
+from ledgerframe.plans import incremental, jobs
 from ledgerframe.sources.mart import Mart
 from ledgerframe.sources.parts import PartStore
 
@@ -29,3 +29,13 @@ def test_first_load_moves_rows_once_to_settle_them(spark, scratch):
     new, replaced = incremental.settled(spark, PartStore(spark, scratch), {}, "bank_transactions", arrived)
     assert sorted((r.transaction_id, r.created_at.day) for r in new.collect()) == [("T1", 1), ("T2", 1)] and replaced.isEmpty()
     assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_segment_reports_clean_customers_once(spark, sf0001, scratch, monkeypatch):
+    read, clean = [], jobs.cleaning.clean_tables
+    monkeypatch.setattr(jobs.cleaning, "clean_tables", lambda mart: read.append(mart) or clean(mart))
+    fit = segmentation.fit_kmeans
+    monkeypatch.setattr(segmentation, "fit_kmeans", lambda points, k, restarts, seed: fit(points, k, 2, seed))
+    profiles = jobs.cluster_profiles(spark, sf0001, scratch).orderBy("cluster").collect()
+    assert len(read) == 1 and len(profiles) == 4
+    assert [r.avg_credit_score for r in profiles] == sorted(r.avg_credit_score for r in profiles)
