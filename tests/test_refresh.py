@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import cleaning, measures, segmentation
+from ledgerframe.operators import cleaning, measures, quality, segmentation
 from ledgerframe.plans import daily, dashboards, jobs, refresh
 from ledgerframe.sources.mart import Mart, parse_text, read_mart
 from ledgerframe.sources.schemas import TABLE_ORDER
@@ -114,6 +114,19 @@ def test_refresh_fits_segments_once(spark, sf0001, scratch, monkeypatch):
         assert r.nearest_distance == pytest.approx(np.linalg.norm(np.subtract(r.centre, others[r.nearest_cluster])))
 
 
+def test_checks_and_feeds_run_in_small_parts(spark, sf0001, scratch, monkeypatch):
+    mart = read_mart(spark, sf0001)
+    checks = list(quality.validate_mart(mart))
+    assert all("Union" not in c._jdf.queryExecution().optimizedPlan().toString() for c in checks)
+    whole = [c(mart).collect() for c in (quality.check_constraints, quality.check_keys, quality.check_foreign_keys)]
+    assert [tuple(r)[1:] for c in checks for r in c.collect()] == [tuple(r) for rows in whole for r in rows]
+    feed = sorted(jobs.executive_datasets(spark, sf0001).collect())
+    sizes, as_feed = [], dashboards.as_feed
+    monkeypatch.setattr(dashboards, "as_feed", lambda datasets: sizes.append(len(datasets)) or as_feed(datasets))
+    assert daily.rebuild(spark, jobs.MartSource(spark, sf0001), "executive_datasets", f"{scratch}/feed", "2026-03-31") == len(feed)
+    assert sizes == [1] * 5 and sorted(spark.read.parquet(f"{scratch}/feed").collect()) == feed
+
+
 def test_rows_without_arrival_time_get_the_load_time(spark, sf0001, scratch):
     for name, df in read_mart(spark, sf0001).items():
         if name == "customers":
