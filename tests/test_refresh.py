@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators import cleaning, measures, quality, segmentation
 from ledgerframe.plans import daily, dashboards, jobs, refresh
-from ledgerframe.sources.mart import Mart, parse_text, read_mart
+from ledgerframe.sources.mart import Mart, parse_text, read_csv_text, read_mart
 from ledgerframe.sources.schemas import TABLE_ORDER
 from ledgerframe.sources.store import VersionedStore
 
@@ -190,6 +190,22 @@ def test_filling_nulls_moves_no_row(spark, sf001):
     assert "Join" not in plan.split("scalar-subquery")[0]
 
 
+@pytest.mark.parametrize("note,end,tasks", [('say "hi", twice', "\n", 2), ("windows", "\r\n", 2), ("two\nlines", "\n", 1), ("a\rreturn", "\n", 1)])
+def test_large_csv_files_are_divided_among_tasks(spark, scratch, note, end, tasks):
+    quoted = '"' + note.replace('"', '""') + '"'
+    with open(f"{scratch}/notes.csv", "w", newline="") as f:
+        f.write(end.join(["id,note,size", *[f'{i},{quoted},5' for i in range(400)], '400,,5" pipe' if tasks == 1 else "400,,", ""]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        text = read_csv_text(spark, scratch, "notes")
+        rows = sorted(text.collect(), key=lambda r: int(r.id))
+        assert min(text.rdd.getNumPartitions(), 2) == tasks
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in rows] == [(str(i), note, "5") for i in range(400)] + [("400", None, '5" pipe' if tasks == 1 else None)]
+
+
 def test_csv_fields_that_do_not_fit_become_null(spark):
     fields = [("720.0", "smallint", 720), ("720.5", "smallint", None), ("99999", "smallint", None), ("n/a", "smallint", None),
               ("0", "boolean", False), ("yes", "boolean", None), ("NA", "string", "NA"), (" é ", "string", " é "), ("", "string", None),
